@@ -12,7 +12,9 @@ Everything runs as JVM regular expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfleet.functions.text import trim_space
@@ -37,49 +39,76 @@ OFFICIAL_REPO_PREFIX = "library/"
 NAME_TOTAL_LENGTH_MAX = 255
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``body`` with ``value`` bound to a lambda variable.
+
+    Binding intermediate values this way keeps the expression linear in size:
+    when Catalyst substitutes this column into a pushed-down filter, nothing is
+    copied, whereas reusing a Column object would copy its whole tree at every
+    use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_image_ref(ref: Column) -> Column:
-    """STRUCT<image_name STRING, image_tag STRING> for a reference column (null gives '', '')."""
-    t = F.coalesce(trim_space(ref), F.lit(""))
+    """STRUCT<image_name STRING, image_tag STRING> of a reference column (null gives '', '')."""
+    return let(F.coalesce(trim_space(ref), F.lit("")), _parse_trimmed)
 
-    # Normalise the domain the way the strict parser does before matching.
-    slash = F.instr(t, "/")
+
+def _parse_trimmed(t: Column) -> Column:
     head = F.substring_index(t, "/", 1)
-    explicit_host = (slash > 0) & (
+    explicit_host = (F.instr(t, "/") > 0) & (
         head.contains(".") | head.contains(":") | (head == F.lit("localhost")) | (F.lower(head) != head)
     )
-    domain0 = F.when(explicit_host, head).otherwise(F.lit(DEFAULT_DOMAIN))
-    rest0 = F.when(explicit_host, t.substr(slash + 1, F.length(t))).otherwise(t)
-    domain = F.when(domain0 == F.lit(LEGACY_DEFAULT_DOMAIN), F.lit(DEFAULT_DOMAIN)).otherwise(domain0)
+    # Normalise the domain the way the strict parser does before matching.
+    domain = F.when(explicit_host & (head != F.lit(LEGACY_DEFAULT_DOMAIN)), head).otherwise(F.lit(DEFAULT_DOMAIN))
+    rest0 = F.when(explicit_host, t.substr(F.instr(t, "/") + 1, F.length(t))).otherwise(t)
+    parts = F.struct(domain.alias("domain"), rest0.alias("rest0"))
+    return let(parts, lambda p: _match(t, p["domain"], p["rest0"]))
+
+
+def _match(t: Column, domain: Column, rest0: Column) -> Column:
     rest = F.when(
         (domain == F.lit(DEFAULT_DOMAIN)) & ~rest0.contains("/"), F.concat(F.lit(OFFICIAL_REPO_PREFIX), rest0)
     ).otherwise(rest0)
-    remote_name = F.substring_index(rest, ":", 1)
-    full = F.concat(domain, F.lit("/"), rest)
-
-    name_full = F.regexp_extract(full, REFERENCE, 1)
-    tag = F.regexp_extract(full, REFERENCE, 2)
-    strict = (
-        ~t.rlike(BARE_IDENTIFIER)
-        & (F.lower(remote_name) == remote_name)
-        & full.rlike(REFERENCE)
-        & (F.length(name_full) <= NAME_TOTAL_LENGTH_MAX)
-    )
+
+    def matched(r: Column) -> Column:
+        full = F.concat(domain, F.lit("/"), r)
+        remote = F.substring_index(r, ":", 1)
+        m = F.struct(
+            F.regexp_extract(full, REFERENCE, 1).alias("name"),
+            F.regexp_extract(full, REFERENCE, 2).alias("tag"),
+            (F.lower(remote) == remote).alias("lower_ok"),
+        )
+        return let(m, lambda m: _choose(t, m["name"], m["tag"], m["lower_ok"]))
+
+    return let(rest, matched)
+
+
+def _choose(t: Column, m_name: Column, m_tag: Column, lower_ok: Column) -> Column:
+    strict = (m_name != "") & lower_ok & ~t.rlike(BARE_IDENTIFIER) & (F.length(m_name) <= NAME_TOTAL_LENGTH_MAX)
     # Familiar (short) name: drop the default domain, then "library/" when one segment remains.
     default_prefix = DEFAULT_DOMAIN + "/"
-    path = F.substring(name_full, len(default_prefix) + 1, 1 << 20)
+    path = F.substring(m_name, len(default_prefix) + 1, 1 << 20)
     after_library = F.substring(path, len(OFFICIAL_REPO_PREFIX) + 1, 1 << 20)
-    short_path = F.when(
-        path.startswith(OFFICIAL_REPO_PREFIX) & ~after_library.contains("/"), after_library
-    ).otherwise(path)
-    short_name = F.when(name_full.startswith(default_prefix), short_path).otherwise(name_full)
-
+    short_name = (
+        F.when(~m_name.startswith(default_prefix), m_name)
+        .when(path.startswith(OFFICIAL_REPO_PREFIX) & ~after_library.contains("/"), after_library)
+        .otherwise(path)
+    )
     # Fallback: split at the last colon unless what follows holds a '/'.
-    after_colon = F.substring_index(t, ":", -1)
-    before_colon = t.substr(F.lit(1), F.length(t) - F.length(after_colon) - 1)
-    split = t.contains(":") & ~after_colon.contains("/")
-    loose_name = F.when(split, before_colon).otherwise(t)
-    loose_tag = F.when(split, after_colon).otherwise(F.lit(""))
-
+    after = F.substring_index(t, ":", -1)
+    split = t.contains(":") & ~after.contains("/")
+    loose_name = F.when(split, t.substr(F.lit(1), F.length(t) - F.length(after) - 1)).otherwise(t)
+    loose_tag = F.when(split, after).otherwise(F.lit(""))
     name = F.when(t == "", F.lit("")).when(strict, short_name).otherwise(loose_name)
-    tag_out = F.when(t == "", F.lit("")).when(strict, tag).otherwise(loose_tag)
-    return F.struct(name.alias("image_name"), tag_out.alias("image_tag"))
+    tag = F.when(t == "", F.lit("")).when(strict, m_tag).otherwise(loose_tag)
+    return F.struct(name.alias("image_name"), tag.alias("image_tag"))
+
+
+def with_image_ref(df: DataFrame, ref: str, name_out: str, tag_out: str) -> DataFrame:
+    """Add the canonical name and tag of the reference column ``ref``."""
+    parsed = parse_image_ref(F.col(ref))
+    tmp = f"_{name_out}_ref"
+    df = df.withColumn(tmp, parsed)
+    return df.withColumns({name_out: F.col(tmp)["image_name"], tag_out: F.col(tmp)["image_tag"]}).drop(tmp)

@@ -32,9 +32,18 @@ ACCEPTED = "accepted"
 ENVELOPE_COLUMNS = ["report_id", "ingested_at", "raw", "image_override", "tag_override", "digest_override"]
 
 
-def distinct_reports(envelopes: DataFrame) -> DataFrame:
-    """One row per report_id; redelivered rows are identical, so any copy will do."""
-    return envelopes.select(*ENVELOPE_COLUMNS).dropDuplicates(["report_id"])
+def distinct_reports(envelopes: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per report_id; redelivered rows are identical, so any copy will do.
+
+    Reports are hash-partitioned by report_id into an explicit number of
+    partitions (default: the session's shuffle partitions). The deduplication
+    reuses that partitioning, and because the count is explicit, adaptive
+    execution does not merge the partitions of this CPU-heavy parsing stage
+    into a few large tasks.
+    """
+    spark = envelopes.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return envelopes.select(*ENVELOPE_COLUMNS).repartition(n, "report_id").dropDuplicates(["report_id"])
 
 
 def with_root(reports: DataFrame, raw: str = "raw") -> DataFrame:

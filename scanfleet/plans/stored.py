@@ -196,3 +196,22 @@ def backfill_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_scans_by_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dedupe(_scans(spark, tables_dir))
+
+
+# ------------------------------------------------------------ report views of stored scans
+
+def normalize_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per scan; the nested report flattened to columns (results stays nested)."""
+    from scanfleet.operators.reports import normalize_reports as _normalize
+    return _normalize(_scans(spark, tables_dir))
+
+
+def scan_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from scanfleet.operators.reports import scan_findings as _findings
+    return _findings(_scans(spark, tables_dir))
+
+
+def scan_findings_filtered(spark: SparkSession, tables_dir: str, severity: str = "high",
+                           package: str = "LIBC6") -> DataFrame:
+    from scanfleet.operators.reports import scan_findings_filtered as _filtered
+    return _filtered(_scans(spark, tables_dir), severity, package)

@@ -79,8 +79,20 @@ class VersionedStore:
         v = self.latest() if version is None else version
         return self.spark.read.parquet(self.path(v, QUARANTINE))
 
-    def commit(self, store: Store, quarantine: DataFrame | None = None) -> int:
-        """Write a new version (catalog, links, quarantine, scans, marker); return its number."""
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a committed version records the stream micro-batch ``batch_id``."""
+        fs, jvm = self._fs()
+        for v in self.versions():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/_BATCH_{batch_id}")):
+                return True
+        return False
+
+    def commit(self, store: Store, quarantine: DataFrame | None = None, batch_id: int | None = None) -> int:
+        """Write a new version (catalog, links, quarantine, scans, marker); return its number.
+
+        ``batch_id`` records which stream micro-batch produced the version, so a
+        micro-batch replayed after a failure can be recognised and skipped.
+        """
         v = self._next_version()
         store.catalog.write.parquet(self.path(v, CATALOG))
         store.links.sortWithinPartitions("scan_id").write.parquet(self.path(v, LINKS))
@@ -88,5 +100,11 @@ class VersionedStore:
             quarantine.write.parquet(self.path(v, QUARANTINE))
         store.scans.sortWithinPartitions("image_name", "image_tag", "created_at").write.parquet(self.path(v, SCANS))
         fs, jvm = self._fs()
+        if batch_id is not None:
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/_BATCH_{batch_id}")).close()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/{MARKER}")).close()
         return v
+
+    def exists(self, path: str) -> bool:
+        fs, jvm = self._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))

@@ -209,7 +209,11 @@ class BatchResult:
 
 def apply_batch(state: Store, envelopes: DataFrame, materialize: bool = True) -> BatchResult:
     """The tables after applying ``envelopes`` to ``state`` (scans with version columns)."""
-    batch = prepare_batch(envelopes, materialize)
+    return apply_prepared(state, prepare_batch(envelopes, materialize))
+
+
+def apply_prepared(state: Store, batch: Batch) -> BatchResult:
+    """The tables after applying an already parsed batch to ``state``."""
     scans = upsert_scans(state.scans, batch.accepted)
     catalog = upsert_catalog(state.catalog, batch.findings)
     links = replace_scan_links(state.links, scans, batch.findings, catalog)

@@ -102,7 +102,8 @@ def cve_image_groups(current: DataFrame, links: DataFrame, catalog: DataFrame,
     )
 
 
-TOP_CVE_ORDER = [F.col("image_count").desc(), F.col("cve_id").asc(), F.col("severity").asc()]
+def top_cve_order() -> list[Column]:
+    return [F.col("image_count").desc(), F.col("cve_id").asc(), F.col("severity").asc()]
 
 
 def top_cves(scans: DataFrame, links: DataFrame, catalog: DataFrame, image: str | None = None,
@@ -121,8 +122,8 @@ def top_cves(scans: DataFrame, links: DataFrame, catalog: DataFrame, image: str
         F.max("title").alias("title"),
         F.max("fixable").alias("fixable"),
     )
-    top = ranked.orderBy(*TOP_CVE_ORDER).limit(n)
-    out = number_small(top, TOP_CVE_ORDER)
+    top = ranked.orderBy(*top_cve_order()).limit(n)
+    out = number_small(top, top_cve_order())
     return out.select("cve_id", "severity", "title", "image_count", "fixable",
                       F.col("position").cast("int").alias("position"))
 
@@ -206,8 +207,9 @@ def fixable_summary(scans: DataFrame, links: DataFrame, image: str | None = None
     )
 
 
-FIXABLE_ORDER = [F.col("_rank").asc(), F.col("cve_id").asc(), F.col("image_name").asc(), F.col("image_tag").asc(),
-                 F.col("pkg_name").asc(), F.col("pkg_version").asc()]
+def fixable_order() -> list[Column]:
+    return [F.col("_rank").asc(), F.col("cve_id").asc(), F.col("image_name").asc(), F.col("image_tag").asc(),
+            F.col("pkg_name").asc(), F.col("pkg_version").asc()]
 
 
 def fixable_items(scans: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -218,11 +220,11 @@ def fixable_items(scans: DataFrame, links: DataFrame, catalog: DataFrame) -> Dat
         "cve_id", "pkg_name", "pkg_version", "fixed_version", "severity", "title", "image_name", "image_tag",
         severity_rank(F.col("severity")).alias("_rank"),
     )
-    return number_rows(rows, FIXABLE_ORDER).drop("_rank")
+    return number_rows(rows, fixable_order()).drop("_rank")
 
 
-AFFECTED_ORDER = [F.col("image_name").asc(), F.col("image_tag").asc(), F.col("pkg_name").asc(),
-                  F.col("pkg_version").asc()]
+def affected_order() -> list[Column]:
+    return [F.col("image_name").asc(), F.col("image_tag").asc(), F.col("pkg_name").asc(), F.col("pkg_version").asc()]
 
 
 def cve_affected_images(scans: DataFrame, links: DataFrame, catalog: DataFrame, cve: str) -> DataFrame:
@@ -233,4 +235,4 @@ def cve_affected_images(scans: DataFrame, links: DataFrame, catalog: DataFrame,
     lk = current_links(latest_per_tag(scans), hits)
     rows = lk.select("image_name", "image_tag", "pkg_name", "pkg_version", "fixed_version",
                      F.col("created_at").alias("scanned_at"))
-    return number_rows(rows, AFFECTED_ORDER)
+    return number_rows(rows, affected_order())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scanfleet.functions import json_types as J
 from scanfleet.functions.ids import catalog_id
 from scanfleet.functions.severity import COUNT_COLUMNS
-from scanfleet.operators.ordering import NEWEST_FIRST, first_per_group
+from scanfleet.operators.ordering import first_per_group, newest_first
 from scanfleet.schemas import SCAN_COLUMNS
 
 _NAMED = ["CRITICAL", "HIGH", "MEDIUM", "LOW"]
@@ -52,7 +52,7 @@ def dedupe_scans_by_digest(scans: DataFrame) -> DataFrame:
     """
     group = F.when(F.col("image_digest") == "", F.col("id"))
     return first_per_group(scans.withColumn("_solo", group), ["image_name", "image_digest", "_solo"],
-                           NEWEST_FIRST).drop("_solo")
+                           newest_first()).drop("_solo")
 
 
 def normalize_legacy_findings(legacy: DataFrame) -> tuple[DataFrame, DataFrame]:

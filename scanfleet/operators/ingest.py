@@ -118,7 +118,8 @@ def prepare_batch(envelopes: DataFrame, materialize: bool = False) -> Batch:
     return batch_from_parsed(parsed)
 
 
-LAST_FIRST = [F.col("ingested_at").desc(), F.col("report_id").desc()]
+def last_first() -> list[Column]:
+    return [F.col("ingested_at").desc(), F.col("report_id").desc()]
 
 
 def _newer(w_time: Column, w_id: Column, s_time: Column, s_id: Column) -> Column:
@@ -133,7 +134,7 @@ def upsert_scans(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     batch, null if untouched), ``status`` ('inserted', 'updated', 'unchanged')
     and ``reports_matched`` (accepted reports of the batch with this key).
     """
-    winners = first_per_group(accepted, ["_key"], LAST_FIRST)
+    winners = first_per_group(accepted, ["_key"], last_first())
     matched = accepted.groupBy("_key").agg(F.count(F.lit(1)).alias("reports_matched"))
     w = winners.join(matched, "_key")
     s = stored.withColumn("_key", scan_key(F.col("image_name"), F.col("image_digest"), F.col("id")))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from scanfleet.session import checkpoint_root
 
 # Newest first: latest created_at, ties broken by the larger id.
-NEWEST_FIRST: list[Column] = [F.col("created_at").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    return [F.col("created_at").desc(), F.col("id").desc()]
 
 MAX_PAGE_SIZE = 500
 DEFAULT_LIST_LIMIT = 100

@@ -18,7 +18,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanfleet.operators.ordering import NEWEST_FIRST
+from scanfleet.operators.ordering import newest_first
 
 POLICY_AGE = "age"
 POLICY_COUNT = "count"
@@ -43,7 +43,7 @@ def rank_in_image(scans: DataFrame) -> DataFrame:
 
     Only the four narrow columns are ranked; the stored report never enters the sort.
     """
-    w = Window.partitionBy("image_name").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("image_name").orderBy(*newest_first())
     return scans.select("id", "image_name", "image_tag", "created_at").withColumn(
         "rank_in_image", F.row_number().over(w).cast("bigint")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanfleet.functions.severity import count_column_for
 from scanfleet.operators.ordering import (
     DEFAULT_LIST_LIMIT,
-    NEWEST_FIRST,
+    newest_first,
     first_per_group,
     number_rows,
     page,
@@ -19,19 +19,19 @@ from scanfleet.operators.ordering import (
 
 def scans_by_tag(scans: DataFrame, tag: str) -> DataFrame:
     """Every scan with exactly this tag, across images, newest first, numbered."""
-    return number_rows(scans.where(F.col("image_tag") == F.lit(tag)), NEWEST_FIRST)
+    return number_rows(scans.where(F.col("image_tag") == F.lit(tag)), newest_first())
 
 
 def scans_by_image(scans: DataFrame, image: str) -> DataFrame:
     """One image's history across tags, newest first, numbered. The argument is trimmed."""
-    return number_rows(scans.where(F.col("image_name") == F.lit(image.strip())), NEWEST_FIRST)
+    return number_rows(scans.where(F.col("image_name") == F.lit(image.strip())), newest_first())
 
 
 def scans_by_image_severity(scans: DataFrame, image: str, severity: str) -> DataFrame:
     """One image's scans whose stored count for ``severity`` is above zero, newest first."""
     column = count_column_for(severity)
     hits = scans.where((F.col("image_name") == F.lit(image.strip())) & (F.col(column) > 0))
-    return number_rows(hits, NEWEST_FIRST)
+    return number_rows(hits, newest_first())
 
 
 def list_scans(scans: DataFrame, image: str | None = None, tag: str | None = None,
@@ -48,12 +48,12 @@ def list_scans(scans: DataFrame, image: str | None = None, tag: str | None = Non
         df = df.where(F.col("image_tag") == F.lit(tag))
     if limit is None and offset is None:
         limit = DEFAULT_LIST_LIMIT
-    return page(df, NEWEST_FIRST, limit, offset)
+    return page(df, newest_first(), limit, offset)
 
 
 def paginate_scans(scans: DataFrame, limit: int | None, offset: int | None) -> DataFrame:
     """One page of all scans newest first; positions count from offset + 1."""
-    return page(scans, NEWEST_FIRST, limit, offset)
+    return page(scans, newest_first(), limit, offset)
 
 
 def scan_by_id(scans: DataFrame, scan_id: str) -> DataFrame:
@@ -62,7 +62,7 @@ def scan_by_id(scans: DataFrame, scan_id: str) -> DataFrame:
 
 def newest_scan_id(scans: DataFrame) -> DataFrame:
     """One-row DataFrame with the id of the newest scan (bounded top-1)."""
-    return scans.select("id", "created_at").orderBy(*NEWEST_FIRST).limit(1).select("id")
+    return scans.select("id", "created_at").orderBy(*newest_first()).limit(1).select("id")
 
 
 def scan_by_newest_id(scans: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def scope_scans(scans: DataFrame, image: str | None = None, start: datetime | No
 
 def latest_per_tag(scans: DataFrame) -> DataFrame:
     """The newest scan of every (image_name, image_tag): the fleet's current state."""
-    return first_per_group(scans, ["image_name", "image_tag"], NEWEST_FIRST)
+    return first_per_group(scans, ["image_name", "image_tag"], newest_first())
 
 
 def day_bucket(ts: Column) -> Column:
@@ -114,9 +114,9 @@ def latest_per_tag_bucket(scans: DataFrame, unit: str = "day") -> DataFrame:
     """The newest scan of every (image_name, image_tag, bucket), with the bucket column."""
     u = bucket_unit(unit)
     with_bucket = scans.withColumn("bucket", BUCKETS[u](F.col("created_at")))
-    return first_per_group(with_bucket, ["image_name", "image_tag", "bucket"], NEWEST_FIRST)
+    return first_per_group(with_bucket, ["image_name", "image_tag", "bucket"], newest_first())
 
 
 def latest_scan_by_image(scans: DataFrame) -> DataFrame:
     """Each image's newest scan, whatever its tag."""
-    return first_per_group(scans, ["image_name"], NEWEST_FIRST)
+    return first_per_group(scans, ["image_name"], newest_first())

@@ -63,7 +63,7 @@ def daily_effects(state: Store, parsed: DataFrame) -> tuple[DataFrame, dict[str,
     catalog_added = triple_first.groupBy("day").agg(F.count(F.lit(1)).cast("bigint").alias("catalog_added"))
 
     # Links: each (key, day) ends with the findings of that day's last report.
-    last_of_day = first_per_group(acc, ["_key", "day"], I.LAST_FIRST)
+    last_of_day = first_per_group(acc, ["_key", "day"], I.last_first())
     n_links = last_of_day.select("_key", "day", F.size("_findings").cast("bigint").alias("n"))
     base_links = state.links.groupBy("scan_id").agg(F.count(F.lit(1)).cast("bigint").alias("base_n"))
     stored_links = stored.select("_key", F.col("id").alias("scan_id")).join(base_links, "scan_id") \

@@ -82,3 +82,29 @@ def first_per_group(df: DataFrame, keys: Sequence[Column | str], order: Sequence
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def rank_in_groups(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Exact 1-based rank of each row within its ``group`` following ``order`` (a total order).
+
+    A window partitioned by the group would put a group holding a large share of
+    all rows into one task. Instead the rows are range-sorted by (group, order),
+    which splits a hot group across many tasks, and materialised once. Each
+    (partition, group) piece then gets the number of the group's rows in earlier
+    partitions -- a window over one small row per piece -- and each row adds its
+    position inside its piece.
+    """
+    checkpoint_root(df.sparkSession)
+    cols = df.columns
+    ordered = (
+        df.orderBy(F.col(group).asc(), *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    pieces = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = ordered.join(pieces.select("_part", group, "_before", "_first"), ["_part", group]).withColumn(
+        name, (F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)).cast("bigint"))
+    return ranked.select(*cols, name)

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfleet.operators.ordering import newest_first
+from scanfleet.operators.ordering import newest_first, rank_in_groups
 
 POLICY_AGE = "age"
 POLICY_COUNT = "count"
@@ -41,12 +41,12 @@ def choose_policy(age: timedelta | None, keep: int | None) -> str:
 def rank_in_image(scans: DataFrame) -> DataFrame:
     """id, image_name, image_tag, created_at and the scan's 1-based rank within its image.
 
-    Only the four narrow columns are ranked; the stored report never enters the sort.
+    Only the four narrow columns are ranked; the stored report never enters the
+    sort. The ranking splits an image with a large share of all scans across
+    tasks (see ``rank_in_groups``).
     """
-    w = Window.partitionBy("image_name").orderBy(*newest_first())
-    return scans.select("id", "image_name", "image_tag", "created_at").withColumn(
-        "rank_in_image", F.row_number().over(w).cast("bigint")
-    )
+    narrow = scans.select("id", "image_name", "image_tag", "created_at")
+    return rank_in_groups(narrow, "image_name", newest_first(), "rank_in_image")
 
 
 def mark_expired(scans: DataFrame, now: datetime, age: timedelta | None, keep: int | None,

@@ -12,11 +12,10 @@ Everything runs as JVM regular expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanfleet.functions.expressions import let
 from scanfleet.functions.text import trim_space
 
 # The reference grammar, as regular expressions.
@@ -39,17 +38,6 @@ OFFICIAL_REPO_PREFIX = "library/"
 NAME_TOTAL_LENGTH_MAX = 255
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``body`` with ``value`` bound to a lambda variable.
-
-    Binding intermediate values this way keeps the expression linear in size:
-    when Catalyst substitutes this column into a pushed-down filter, nothing is
-    copied, whereas reusing a Column object would copy its whole tree at every
-    use.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def parse_image_ref(ref: Column) -> Column:
     """STRUCT<image_name STRING, image_tag STRING> of a reference column (null gives '', '')."""
     return let(F.coalesce(trim_space(ref), F.lit("")), _parse_trimmed)

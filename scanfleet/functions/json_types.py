@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scanfleet.functions.expressions import let
+
 Pred = Callable[[Column], Column]
 
 
@@ -28,8 +30,11 @@ def parse_document(raw: Column) -> Column:
     array or adds a second element. Empty or blank input gives an empty array.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def only_element(w: Column) -> Column:
+        return F.when(F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant"))
+
+    return let(wrapped, only_element)
 
 
 def field(value: Column, path: str) -> Column:

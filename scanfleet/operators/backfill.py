@@ -36,13 +36,16 @@ def _stored_severities(root: Column) -> Column:
 def backfill_severity_counts(scans: DataFrame) -> DataFrame:
     """Recompute the five counts from scan_result: no trimming, and an entry without
     Severity counts nowhere."""
-    sev = _stored_severities(J.parse_document(F.col("scan_result")))
+    staged = scans.withColumn("_root", J.parse_document(F.col("scan_result")))
+    staged = staged.withColumn("_sev", _stored_severities(F.col("_root")))
+    sev = F.col("_sev")
+
     def is_named(name: str):
         return lambda x: x == F.lit(name)
 
     counts = {COUNT_COLUMNS[s]: F.size(F.filter(sev, is_named(s))) for s in _NAMED}
     counts[COUNT_COLUMNS["UNKNOWN"]] = F.size(F.filter(sev, lambda x: x.isNotNull() & ~x.isin(*_NAMED)))
-    return scans.withColumns({k: v.cast("int") for k, v in counts.items()}).select(*SCAN_COLUMNS)
+    return staged.withColumns({k: v.cast("int") for k, v in counts.items()}).select(*SCAN_COLUMNS)
 
 
 def dedupe_scans_by_digest(scans: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfleet.functions import json_types as J
-from scanfleet.functions.image_ref import let, with_image_ref
+from scanfleet.functions.expressions import let
+from scanfleet.functions.image_ref import with_image_ref
 from scanfleet.functions.severity import COUNT_COLUMNS, normalize_severity
 from scanfleet.functions.text import equals_ignore_case, first_non_empty, trim_space
 
@@ -32,18 +33,26 @@ ACCEPTED = "accepted"
 ENVELOPE_COLUMNS = ["report_id", "ingested_at", "raw", "image_override", "tag_override", "digest_override"]
 
 
-def distinct_reports(envelopes: DataFrame, partitions: int | None = None) -> DataFrame:
+def distinct_reports(envelopes: DataFrame, partitions: int | None = None, parse: bool = False) -> DataFrame:
     """One row per report_id; redelivered rows are identical, so any copy will do.
 
     Reports are hash-partitioned by report_id into an explicit number of
-    partitions (default: the session's shuffle partitions). The deduplication
+    partitions (default: the session's shuffle partitions); the deduplication
     reuses that partitioning, and because the count is explicit, adaptive
-    execution does not merge the partitions of this CPU-heavy parsing stage
-    into a few large tasks.
+    execution does not merge this CPU-heavy stage into a few large tasks.
+
+    With ``parse`` the VARIANT root is computed inside the deduplicating
+    aggregate. Filters on values derived from the root (such as ``accepted``)
+    cannot be pushed below an aggregate, so the document is parsed exactly once;
+    above a plain projection the optimizer would substitute the parse into every
+    reference of the pushed-down filter.
     """
     spark = envelopes.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return envelopes.select(*ENVELOPE_COLUMNS).repartition(n, "report_id").dropDuplicates(["report_id"])
+    aggs = [F.first(c).alias(c) for c in ENVELOPE_COLUMNS[1:]]
+    if parse:
+        aggs.append(F.first(J.parse_document(F.col("raw"))).alias(ROOT))
+    return envelopes.select(*ENVELOPE_COLUMNS).repartition(n, "report_id").groupBy("report_id").agg(*aggs)
 
 
 def with_root(reports: DataFrame, raw: str = "raw") -> DataFrame:
@@ -51,9 +60,14 @@ def with_root(reports: DataFrame, raw: str = "raw") -> DataFrame:
     return reports.withColumn(ROOT, J.parse_document(F.col(raw)))
 
 
+def parsed_reports(envelopes: DataFrame) -> DataFrame:
+    """Distinct reports with their parsed root."""
+    return distinct_reports(envelopes, parse=True)
+
+
 def read_reports(envelopes: DataFrame) -> DataFrame:
     """Typed envelope per distinct report, with parsed_ok (root is an object) and n_sections."""
-    df = with_root(distinct_reports(envelopes))
+    df = parsed_reports(envelopes)
     root = F.col(ROOT)
     is_object = F.try_variant_get(root, "$", "map<string,variant>").isNotNull()
     results = J.as_array(J.field(root, "$.Results"))
@@ -118,7 +132,7 @@ def with_identity(parsed: DataFrame) -> DataFrame:
 
 def prepare_reports(envelopes: DataFrame) -> DataFrame:
     """Distinct reports, parsed once, with identity and validation columns."""
-    return with_identity(with_root(distinct_reports(envelopes)))
+    return with_identity(parsed_reports(envelopes))
 
 
 def validate_reports(envelopes: DataFrame) -> DataFrame:
@@ -157,7 +171,7 @@ def apply_identity_overrides(envelopes: DataFrame) -> DataFrame:
 
 def parse_image_refs(envelopes: DataFrame) -> DataFrame:
     """Every distinct non-empty ArtifactName or RepoTags[0] of well-typed reports, parsed."""
-    p = with_root(distinct_reports(envelopes))
+    p = parsed_reports(envelopes)
     root = F.col(ROOT)
     p = p.where(root.isNotNull() & F.coalesce(J.metadata_ok(root), F.lit(False)))
     refs = p.select(F.explode(F.array(
@@ -339,11 +353,13 @@ def scan_findings(scans: DataFrame) -> DataFrame:
     """Every raw entry of every scan's report with its section fields, in document order.
 
     No dedup and no id requirement. Scans whose report the detail decoder refuses give
-    no rows; ``scan_findings_rejects`` lists them.
+    no rows; ``scan_findings_rejects`` lists them. Rows are selected by the generator
+    (a refused report has no sections to explode) rather than by a filter, which the
+    optimizer would push below the parse and evaluate with the parse inlined.
     """
-    df = _decoded_scans(scans).where("_view_ok")
-    secs = df.select("id", "image_name", "image_tag",
-                     F.posexplode(J.sections(F.col(ROOT))).alias("section", "_s"))
+    df = _decoded_scans(scans)
+    usable = F.when(F.col("_view_ok"), J.sections(F.col(ROOT))).otherwise(F.array().cast("array<variant>"))
+    secs = df.select("id", "image_name", "image_tag", F.posexplode(usable).alias("section", "_s"))
     ents = secs.select("*", F.posexplode(J.entries(F.col("_s"))).alias("entry", "_e"))
     s, e = F.col("_s"), F.col("_e")
     pv = _pkg_version(e)
@@ -360,8 +376,10 @@ def scan_findings(scans: DataFrame) -> DataFrame:
 
 
 def scan_findings_rejects(scans: DataFrame) -> DataFrame:
-    """Scans whose stored report the detail view cannot decode."""
-    return _decoded_scans(scans).where(~F.col("_view_ok")).select(
+    """Scans whose stored report the detail view cannot decode (selected by a generator,
+    as in ``scan_findings``)."""
+    flag = F.when(~F.col("_view_ok"), F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+    return _decoded_scans(scans).select("id", "image_name", "image_tag", F.explode(flag).alias("_r")).select(
         F.col("id").alias("scan_id"), "image_name", "image_tag")
 
 

@@ -133,20 +133,31 @@ def upsert_scans(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     Extra columns: ``applied_report_id`` (the report that set the scan in this
     batch, null if untouched), ``status`` ('inserted', 'updated', 'unchanged')
     and ``reports_matched`` (accepted reports of the batch with this key).
+
+    Only stored scans whose key occurs in the batch take part in the merge join.
+    The rest are separated with an anti-join against the batch's keys, which
+    adaptive execution broadcasts when the batch is small, so a micro-batch does
+    not shuffle the whole store.
     """
     winners = first_per_group(accepted, ["_key"], last_first())
     matched = accepted.groupBy("_key").agg(F.count(F.lit(1)).alias("reports_matched"))
     w = winners.join(matched, "_key")
     s = stored.withColumn("_key", scan_key(F.col("image_name"), F.col("image_digest"), F.col("id")))
+    keys = w.select("_key")
+    untouched = s.join(keys, "_key", "left_anti").drop("_key").withColumns({
+        "applied_report_id": F.lit(None).cast("string"),
+        "status": F.lit("unchanged"),
+        "reports_matched": F.lit(0).cast("bigint"),
+    })
+    s = s.join(keys, "_key", "left_semi")
 
     w = w.select("_key", *[F.col(c).alias("w_" + c) for c in w.columns if c != "_key"])
     s = s.select("_key", *[F.col(c).alias("s_" + c) for c in s.columns if c != "_key"])
     j = s.join(w, "_key", "full_outer")
 
     exists = F.col("s_id").isNotNull()
-    has_w = F.col("w_report_id").isNotNull()
-    take = has_w & _newer(F.col("w_ingested_at"), F.col("w_report_id"),
-                          F.col("s_last_ingested_at"), F.col("s_last_report_id"))
+    take = F.col("w_report_id").isNotNull() & _newer(
+        F.col("w_ingested_at"), F.col("w_report_id"), F.col("s_last_ingested_at"), F.col("s_last_report_id"))
     j = j.withColumn("_take", take)
 
     def pick(new: str, old: str) -> Column:
@@ -168,7 +179,8 @@ def upsert_scans(stored: DataFrame, accepted: DataFrame) -> DataFrame:
         .otherwise(F.lit("unchanged")),
         "reports_matched": F.coalesce(F.col("w_reports_matched"), F.lit(0)).cast("bigint"),
     }
-    return j.select(*[v.alias(k) for k, v in cols.items()])
+    merged = j.select(*[v.alias(k) for k, v in cols.items()])
+    return merged.unionByName(untouched.select(*cols.keys()))
 
 
 def upsert_catalog(catalog: DataFrame, findings: DataFrame) -> DataFrame:

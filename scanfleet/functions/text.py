@@ -32,5 +32,12 @@ def first_non_empty(*cols: Column) -> Column:
 
 
 def equals_ignore_case(c: Column, value: str) -> Column:
-    """Case-insensitive equality with a literal, without trimming."""
-    return (F.lower(c) == F.lower(F.lit(value))) & (F.upper(c) == F.upper(F.lit(value)))
+    """Case-insensitive equality with a literal, without trimming.
+
+    Approximates Unicode simple case folding, which maps each character to one
+    character: the strings must have the same length, and compare equal after
+    uppercasing then lowercasing (so 'ſ' matches 's', while 'ß' does not match
+    'SS').
+    """
+    v = F.lit(value)
+    return (F.length(c) == F.length(v)) & (F.lower(F.upper(c)) == F.lower(F.upper(v)))

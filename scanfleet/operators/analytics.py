@@ -236,3 +236,42 @@ def cve_affected_images(scans: DataFrame, links: DataFrame, catalog: DataFrame,
     rows = lk.select("image_name", "image_tag", "pkg_name", "pkg_version", "fixed_version",
                      F.col("created_at").alias("scanned_at"))
     return number_rows(rows, affected_order())
+
+
+# ---------------------------------------------------------------- fleet boards
+
+EXPOSURE_ORDER_COLUMNS = ["critical", "high", "image_name"]
+
+
+def image_exposure(scans: DataFrame) -> DataFrame:
+    """Per image over its current tags: how many tags, how many carry critical or high
+    findings, the summed stored counts and the newest scan time, worst images first."""
+    current = current_scans(scans)
+    per_image = current.groupBy("image_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("tags"),
+        F.count_if(F.col("vuln_critical") > 0).cast("bigint").alias("tags_with_critical"),
+        F.count_if(F.col("vuln_high") > 0).cast("bigint").alias("tags_with_high"),
+        *_severity_sums(current),
+        F.max("created_at").alias("latest_scan_at"),
+    )
+    order = [F.col("critical").desc(), F.col("high").desc(), F.col("image_name").asc()]
+    return number_rows(per_image, order)
+
+
+def severity_disagreements(scans: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog entries that current scans report with more than one severity.
+
+    One (CVE, package, version) should carry one severity; differing values point
+    at scanner database drift between scans. Severities are pre-aggregated per
+    (catalog id, severity) before the catalog join.
+    """
+    lk = current_links(latest_per_tag(scans), links)
+    per_sev = lk.groupBy("vulnerability_id", "severity").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    per_vuln = per_sev.groupBy("vulnerability_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("severity_count"),
+        F.sum("n").cast("bigint").alias("scans"),
+        F.array_sort(F.collect_list("severity")).alias("severities"),
+    ).where(F.col("severity_count") > 1)
+    cat = catalog.select(F.col("id").alias("vulnerability_id"), "cve_id", "pkg_name", "pkg_version")
+    return per_vuln.join(cat, "vulnerability_id").select(
+        "vulnerability_id", "cve_id", "pkg_name", "pkg_version", "severity_count", "severities", "scans")

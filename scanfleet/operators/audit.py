@@ -32,3 +32,9 @@ def store_key_violations(scans: DataFrame, catalog: DataFrame, links: DataFrame)
     }
     rows = [df.select(F.lit(rule).alias("rule"), F.col("v").alias("violations")) for rule, df in checks.items()]
     return reduce(DataFrame.unionByName, rows)
+
+
+def unreferenced_catalog_entries(catalog: DataFrame, links: DataFrame) -> DataFrame:
+    """Catalog entries no link points to (for example after retention), so they can be compacted."""
+    used = links.select(F.col("vulnerability_id").alias("id"))
+    return catalog.join(used, "id", "left_anti")

@@ -215,3 +215,19 @@ def scan_findings_filtered(spark: SparkSession, tables_dir: str, severity: str =
                            package: str = "LIBC6") -> DataFrame:
     from scanfleet.operators.reports import scan_findings_filtered as _filtered
     return _filtered(_scans(spark, tables_dir), severity, package)
+
+
+# ------------------------------------------------------------ fleet boards and audits
+
+def image_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.image_exposure(_scans(spark, tables_dir))
+
+
+def severity_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scans = _scans(spark, tables_dir)
+    return A.severity_disagreements(scans, read_links(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def unreferenced_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return audit.unreferenced_catalog_entries(read_catalog(spark, tables_dir), read_links(spark, tables_dir))

@@ -8,30 +8,50 @@ from pyspark.sql import functions as F
 from scanfleet.operators import ingest as I
 from scanfleet.operators import reports as R
 from scanfleet.session import new_work_dir, prepare_session
-from scanfleet.sources.store import VersionedStore
-from scanfleet.sources.tables import read_report_table, read_store
+from scanfleet.sources.bucketed import BucketedStore
+from scanfleet.sources.tables import Store, read_report_table, read_store
 
 
-def ingest_into(spark: SparkSession, envelopes: DataFrame, store: VersionedStore, base_tables_dir: str) -> int:
+def initialize_store(spark: SparkSession, store: BucketedStore, base_tables_dir: str) -> int:
+    """Write the starting state (stored tables, scans deduplicated by digest) as version 1."""
+    state = I.starting_store(read_store(spark, base_tables_dir))
+    n = store.requested_buckets
+    scans = I.with_bucket(state.scans, n)
+    links = I.links_with_bucket(state.links, scans, n)
+    return store.commit_buckets(scans, links, None, state.catalog, buckets=n)
+
+
+def ingest_into(spark: SparkSession, envelopes: DataFrame, store: BucketedStore, base_tables_dir: str,
+                batch_id: int | None = None) -> int | None:
     """Apply a batch of report envelopes to the newest version of ``store`` and commit.
 
-    A store with no version yet starts from the tables in ``base_tables_dir``.
-    Rejected reports are written with their reason beside the tables.
+    A store with no version yet starts from the tables in ``base_tables_dir``. Only
+    the buckets the batch's reports hash to are read and rewritten. Rejected
+    reports are written with their reason beside the tables. A stream micro-batch
+    already committed (same ``batch_id``) is skipped.
     """
     prepare_session(spark)
     if store.latest() is None:
-        state = I.starting_store(read_store(spark, base_tables_dir))
-    else:
-        state = store.read()
-    result = I.apply_batch(state, envelopes)
-    return store.commit(result.store(), result.rejected)
+        initialize_store(spark, store, base_tables_dir)
+    if batch_id is not None and store.has_batch(batch_id):
+        return None
+    n = store.buckets()
+    batch = I.prepare_batch(envelopes, materialize=True)
+    keys = batch.accepted.select(I.bucket_of(F.col("_key"), n).alias("bucket")).distinct()
+    touched = sorted(r.bucket for r in keys.collect())
+    state = store.read_buckets(touched)
+    result = I.apply_prepared(Store(state.scans.drop("bucket"), state.catalog, state.links.drop("bucket")), batch)
+    scans = I.with_bucket(result.scans.select(*I.STORED_SCAN_COLUMNS), n)
+    links = I.links_with_bucket(result.links, scans, n)
+    new_catalog = result.catalog.where("is_new")
+    return store.commit_buckets(scans, links, touched, new_catalog, result.rejected, batch_id)
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Ingest every delivered report of ``tables_dir`` into a new store on top of its stored
     tables; return the written scans with their link counts."""
     prepare_session(spark)
-    store = VersionedStore(spark, store_root or new_work_dir(spark, "ingest"))
+    store = BucketedStore(spark, store_root or new_work_dir(spark, "ingest"))
     ingest_into(spark, read_report_table(spark, tables_dir), store, tables_dir)
     written = store.read()
     return I.link_counts(written.scans, written.links).select(

@@ -1,0 +1,132 @@
+"""The ingest store: scans and links in hash buckets, rewritten only where a batch lands.
+
+Scans are assigned to ``buckets`` hash buckets by their match key (image name
+and digest, or the scan id when there is no digest); each link lives in the
+bucket of its scan. A commit writes, under ``<root>/v=<n>/``:
+
+* the scans and links of the buckets the batch touched (all rows of those buckets),
+* the catalog rows the batch added,
+* the batch's rejected reports,
+* ``manifest``: for every bucket, the version whose files hold it, and the list of
+  versions holding catalog rows,
+* ``_COMMITTED`` last.
+
+Readers follow the newest committed manifest, so a commit becomes visible at once,
+a scan never appears without its links, and an unfinished commit is ignored. A
+batch reads only the stored buckets its reports hash to, so reading and writing
+grow with the batch, not with the store. Retention and migration, which touch
+every scan, rewrite everything through ``VersionedStore`` instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from scanfleet.schemas import CATALOG, CATALOG_COLUMNS, LINK_COLUMNS, SCAN_VERSION_FIELDS
+from scanfleet.schemas import LINKS as LINKS_SCHEMA
+from scanfleet.schemas import SCANS as SCANS_SCHEMA
+from scanfleet.sources.store import MARKER, VersionedStore
+from scanfleet.sources.tables import Store
+
+SCANS_DIR, LINKS_DIR, CATALOG_DIR, QUARANTINE_DIR, MANIFEST_DIR = "scans", "links", "catalog", "quarantine", "manifest"
+
+
+def _with_bucket(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("bucket", IntegerType(), True)])
+
+
+STORED_SCANS = _with_bucket(StructType(SCANS_SCHEMA.fields + SCAN_VERSION_FIELDS))
+STORED_LINKS = _with_bucket(LINKS_SCHEMA)
+
+
+class BucketedStore(VersionedStore):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        super().__init__(spark, root)
+        self.requested_buckets = buckets
+
+    # -- manifest
+    def _manifest(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(version, MANIFEST_DIR))
+
+    def buckets(self) -> int:
+        v = self.latest()
+        if v is None:
+            return self.requested_buckets
+        return int(self._manifest(v).where("kind = 'bucket'").count())
+
+    def _locations(self, version: int, only: list[int] | None = None) -> tuple[dict[int, int], list[int]]:
+        """bucket -> version holding it, and the versions holding catalog rows (small: one row each)."""
+        m = self._manifest(version)
+        rows = m.collect()
+        buckets = {r.bucket: r.version for r in rows if r.kind == "bucket" and (only is None or r.bucket in only)}
+        catalog = sorted(r.version for r in rows if r.kind == "catalog")
+        return buckets, catalog
+
+    # -- reading
+    def _paths(self, table: str, buckets: dict[int, int]) -> list[str]:
+        return [f"{self.path(v, table)}/bucket_dir={b}" for b, v in sorted(buckets.items())]
+
+    def _read_parts(self, paths: list[str], schema: StructType) -> DataFrame:
+        """Files under the given folders, without partition discovery (the bucket is a column)."""
+        existing = [p for p in paths if self.exists(p)]
+        if not existing:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*existing)
+
+    def read_buckets(self, buckets: list[int] | None = None, version: int | None = None) -> Store:
+        """Scans and links of the given buckets (all when None) and the whole catalog."""
+        v = self.latest() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        where, catalog_versions = self._locations(v, buckets)
+        scans = self._read_parts(self._paths(SCANS_DIR, where), STORED_SCANS)
+        links = self._read_parts(self._paths(LINKS_DIR, where), STORED_LINKS)
+        catalog = self._read_parts([self.path(c, CATALOG_DIR) for c in catalog_versions], CATALOG)
+        return Store(scans, catalog.select(*CATALOG_COLUMNS), links)
+
+    def read(self, version: int | None = None) -> Store:
+        s = self.read_buckets(None, version)
+        return Store(s.scans.drop("bucket"), s.catalog, s.links.select(*LINK_COLUMNS))
+
+    # -- writing
+    def commit_buckets(self, scans: DataFrame, links: DataFrame, touched: list[int] | None,
+                       new_catalog: DataFrame, quarantine: DataFrame | None = None,
+                       batch_id: int | None = None, buckets: int | None = None) -> int:
+        """Write a version replacing the ``touched`` buckets (all buckets when None).
+
+        ``scans`` and ``links`` must hold every row of the touched buckets, with a
+        ``bucket`` column.
+        """
+        previous = self.latest()
+        n = buckets or self.buckets()
+        v = self._next_version()
+        new_catalog.select(*CATALOG_COLUMNS).write.parquet(self.path(v, CATALOG_DIR))
+        scans = scans.select(*STORED_SCANS.fieldNames())
+        links = links.select(*STORED_LINKS.fieldNames())
+        links.withColumn("bucket_dir", F.col("bucket")).write.partitionBy("bucket_dir") \
+            .parquet(self.path(v, LINKS_DIR))
+        if quarantine is not None:
+            quarantine.write.parquet(self.path(v, QUARANTINE_DIR))
+        scans.withColumn("bucket_dir", F.col("bucket")).sortWithinPartitions("bucket", "image_name", "created_at") \
+            .write.partitionBy("bucket_dir").parquet(self.path(v, SCANS_DIR))
+        if previous is None:
+            where, catalog_versions = {}, []
+        else:
+            where, catalog_versions = self._locations(previous)
+        for b in (range(n) if touched is None else touched):
+            where[b] = v
+        rows = [("bucket", b, ver) for b, ver in sorted(where.items())] + \
+            [("catalog", -1, c) for c in catalog_versions + [v]]
+        self.spark.createDataFrame(rows, "kind string, bucket int, version int").coalesce(1) \
+            .write.parquet(self.path(v, MANIFEST_DIR))
+        fs, jvm = self._fs()
+        if batch_id is not None:
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/_BATCH_{batch_id}")).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/{MARKER}")).close()
+        return v
+
+    def read_quarantine_all(self) -> DataFrame | None:
+        paths = [self.path(v, QUARANTINE_DIR) for v in self.versions() if self.exists(self.path(v, QUARANTINE_DIR))]
+        return self.spark.read.parquet(*paths) if paths else None

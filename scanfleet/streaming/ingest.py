@@ -29,8 +29,10 @@ from scanfleet.operators import ingest as I
 from scanfleet.operators import reports as R
 from scanfleet.schemas import REPORT_ENVELOPE
 from scanfleet.session import new_work_dir, prepare_session
+from scanfleet.plans.ingest import ingest_into
+from scanfleet.sources.bucketed import BucketedStore
 from scanfleet.sources.store import VersionedStore
-from scanfleet.sources.tables import read_store, table_path, REPORTS_TABLE
+from scanfleet.sources.tables import REPORTS_TABLE, table_path
 
 
 def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -61,16 +63,10 @@ class IngestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prepare_session(spark)
-        store = VersionedStore(spark, self.store_root)
-        if store.has_batch(batch_id):
+        store = BucketedStore(spark, self.store_root)
+        version = ingest_into(spark, batch, store, self.base_tables_dir, batch_id)
+        if version is None:
             return
-        if store.latest() is None:
-            state = I.starting_store(read_store(spark, self.base_tables_dir))
-        else:
-            state = store.read()
-        result = I.apply_batch(state, batch)
-        version = store.commit(result.store(), result.rejected, batch_id)
         if self.totals_dir:
             current = store.read(version)
             totals = A.vulnerability_totals(A.current_scans(current.scans))
@@ -129,7 +125,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     work = work_dir or new_work_dir(spark, "stream-ingest")
     q = start_ingest_stream(spark, _reports_source(tables_dir), f"{work}/store", tables_dir, f"{work}/checkpoint")
     q.awaitTermination()
-    written = VersionedStore(spark, f"{work}/store").read()
+    written = BucketedStore(spark, f"{work}/store").read()
     return I.link_counts(written.scans, written.links).select(
         "id", "image_name", "image_tag", "image_digest", "created_at", "vuln_critical", "vuln_high",
         "vuln_medium", "vuln_low", "vuln_unknown", "was_inserted", "link_count")

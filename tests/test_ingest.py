@@ -8,8 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scanfleet.operators import ingest as I
+from scanfleet.operators import reports as R
 from scanfleet.plans import daily as D
 from scanfleet.plans import ingest as P
+from scanfleet.sources.bucketed import BucketedStore
 from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import Store, read_report_table, read_store
 from scanfleet.streaming import ingest as S
@@ -70,24 +72,24 @@ def test_reports_without_digest_always_insert(spark):
 
 
 def _committed(spark, root):
-    return table_rows(VersionedStore(spark, root).read())
+    return table_rows(BucketedStore(spark, root).read())
 
 
 def test_split_batches_and_rerun_equal_one_batch(spark, work_dir):
     folder = data_dir("sf0.001")
     reports = read_report_table(spark, folder)
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, reports, VersionedStore(spark, whole), folder)
+    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
     expected = _committed(spark, whole)
 
     split = f"{work_dir}/split"
     ordered = reports.withColumn("_rank", F.percent_rank().over(Window.orderBy("ingested_at", "report_id")))
     for lo, hi in [(0.0, 0.3), (0.3, 0.7), (0.7, 1.01)]:
         part = ordered.where((F.col("_rank") >= lo) & (F.col("_rank") < hi)).drop("_rank")
-        P.ingest_into(spark, part, VersionedStore(spark, split), folder)
+        P.ingest_into(spark, part, BucketedStore(spark, split), folder)
     assert _committed(spark, split) == expected
 
-    P.ingest_into(spark, reports, VersionedStore(spark, whole), folder)
+    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
     assert _committed(spark, whole) == expected
 
 
@@ -95,7 +97,7 @@ def test_stream_in_micro_batches_equals_batch(spark, work_dir):
     folder = data_dir("sf0.001")
     reports = read_report_table(spark, folder)
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, reports, VersionedStore(spark, whole), folder)
+    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
 
     # Deliver the rows in table order as several files, with a late report moved to the end.
     rows = reports.collect()
@@ -115,11 +117,11 @@ def test_stream_in_micro_batches_equals_batch(spark, work_dir):
     store_root, ckpt = f"{work_dir}/stream", f"{work_dir}/ckpt"
     # Stop after two micro-batches, then restart from the checkpoint.
     q = S.start_ingest_stream(spark, source, store_root, folder, ckpt, available_now=False)
-    while len(VersionedStore(spark, store_root).versions()) < 2:
+    while len(BucketedStore(spark, store_root).versions()) < 3:
         q.awaitTermination(1)
     q.stop()
     S.start_ingest_stream(spark, source, store_root, folder, ckpt).awaitTermination()
-    assert len(VersionedStore(spark, store_root).versions()) >= 3
+    assert len(BucketedStore(spark, store_root).versions()) >= 4
     assert _committed(spark, store_root) == _committed(spark, whole)
 
 
@@ -127,8 +129,8 @@ def test_day_batches_end_in_the_batch_state(spark, work_dir):
     folder = data_dir("sf0.001")
     days = D.ingest_daily_batches(spark, folder, work_dir).orderBy("day").collect()
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, read_report_table(spark, folder), VersionedStore(spark, whole), folder)
-    final = VersionedStore(spark, whole).read()
+    P.ingest_into(spark, read_report_table(spark, folder), BucketedStore(spark, whole), folder)
+    final = BucketedStore(spark, whole).read()
     assert days[-1].scans_total == final.scans.count()
     assert days[-1].links_total == final.links.count()
     base = I.starting_store(read_store(spark, folder))
@@ -137,3 +139,20 @@ def test_day_batches_end_in_the_batch_state(spark, work_dir):
         table_rows(final)
     assert sum(d.accepted + d.rejected for d in days) == read_report_table(spark, folder).select("report_id") \
         .distinct().count()
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, work_dir):
+    folder = data_dir("sf0.001")
+    store = BucketedStore(spark, work_dir, buckets=64)
+    reports = read_report_table(spark, folder)
+    accepted = R.validate_reports(reports).where("accepted").select("report_id")
+    one = reports.join(accepted, "report_id", "left_semi").orderBy("ingested_at", "report_id").limit(1)
+    P.ingest_into(spark, one, store, folder)
+    versions = store.versions()
+    manifest = {r.bucket: r.version for r in spark.read.parquet(store.path(versions[-1], "manifest"))
+                .where("kind = 'bucket'").collect()}
+    assert len(manifest) == 64
+    assert sum(1 for v in manifest.values() if v == versions[-1]) == 1
+    whole = f"{work_dir}-whole"
+    P.ingest_into(spark, one, BucketedStore(spark, whole, buckets=8), folder)
+    assert _committed(spark, work_dir) == _committed(spark, whole)

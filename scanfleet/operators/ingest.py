@@ -41,6 +41,7 @@ from scanfleet.operators.reports import (
     with_severity_counts,
 )
 from scanfleet.schemas import CATALOG_COLUMNS, COUNT_FIELDS, LINK_COLUMNS, SCAN_COLUMNS
+from scanfleet.session import materialize as write_once
 from scanfleet.sources.tables import Store
 
 VERSION_COLUMNS = ["last_ingested_at", "last_report_id", "was_inserted"]
@@ -110,11 +111,11 @@ def batch_from_parsed(parsed: DataFrame) -> Batch:
 
 
 def prepare_batch(envelopes: DataFrame, materialize: bool = False) -> Batch:
-    """Parse a batch. With ``materialize`` the parsed rows are checkpointed once (into
-    the session's checkpoint folder) so the three consumers do not parse again."""
+    """Parse a batch. With ``materialize`` the parsed rows are written once (under the
+    session's checkpoint folder) so the three consumers do not parse again."""
     parsed = parse_batch(envelopes)
     if materialize:
-        parsed = parsed.checkpoint(eager=True)
+        parsed = write_once(parsed, "parsed-batch")
     return batch_from_parsed(parsed)
 
 
@@ -225,9 +226,15 @@ def apply_batch(state: Store, envelopes: DataFrame, materialize: bool = True) ->
     return apply_prepared(state, prepare_batch(envelopes, materialize))
 
 
-def apply_prepared(state: Store, batch: Batch) -> BatchResult:
-    """The tables after applying an already parsed batch to ``state``."""
+def apply_prepared(state: Store, batch: Batch, materialize: bool = False) -> BatchResult:
+    """The tables after applying an already parsed batch to ``state``.
+
+    With ``materialize`` the merged scans are written once, because the link
+    replacement and the writes all consume them.
+    """
     scans = upsert_scans(state.scans, batch.accepted)
+    if materialize:
+        scans = write_once(scans, "merged-scans")
     catalog = upsert_catalog(state.catalog, batch.findings)
     links = replace_scan_links(state.links, scans, batch.findings, catalog)
     return BatchResult(scans, catalog, links, batch.rejected)

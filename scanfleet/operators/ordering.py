@@ -2,10 +2,9 @@
 
 Numbering an unbounded ordered result must not funnel it through one task, as
 a window with no partition key would. ``number_rows`` sorts with a range
-partitioning (which splits even a single hot key across tasks), materialises
-the sorted rows once with ``checkpoint()`` so that every later read sees the
-same partitions, and then adds to each row the number of rows held by earlier
-partitions. Only one small row per partition is aggregated and broadcast.
+partitioning (which splits even a single hot key across tasks), writes the
+sorted rows once with their task number and position as columns, and then adds
+to each row the number of rows held by earlier tasks. Only one small row per partition is aggregated and broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanfleet.session import checkpoint_root
+from scanfleet.session import materialize
 
 # Newest first: latest created_at, ties broken by the larger id.
 def newest_first() -> list[Column]:
@@ -27,13 +26,12 @@ DEFAULT_LIST_LIMIT = 100
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (which should be a total order)."""
-    checkpoint_root(df.sparkSession)
     cols = df.columns
-    ordered = (
+    ordered = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "numbered",
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     numbered = ordered.join(F.broadcast(offsets.select("_part", "_before", "_first")), "_part").withColumn(
         name, (F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(start)).cast("bigint")
     )
-    return numbered.select(*cols, name).sortWithinPartitions(name)
+    return numbered.select(*cols, name)
 
 
 def number_small(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
@@ -94,13 +92,12 @@ def rank_in_groups(df: DataFrame, group: str, order: Sequence[Column], name: str
     partitions -- a window over one small row per piece -- and each row adds its
     position inside its piece.
     """
-    checkpoint_root(df.sparkSession)
     cols = df.columns
-    ordered = (
+    ordered = materialize(
         df.orderBy(F.col(group).asc(), *order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "ranked",
     )
     pieces = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

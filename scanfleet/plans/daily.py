@@ -30,7 +30,7 @@ from scanfleet.functions.ids import catalog_id
 from scanfleet.operators import ingest as I
 from scanfleet.operators.ordering import first_per_group
 from scanfleet.schemas import CATALOG_COLUMNS, LINK_COLUMNS
-from scanfleet.session import new_work_dir, prepare_session
+from scanfleet.session import materialize, new_work_dir, prepare_session
 from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import Store, read_report_table, read_store
 
@@ -137,7 +137,7 @@ def ingest_daily_batches(spark: SparkSession, tables_dir: str, work_dir: str | N
     prepare_session(spark)
     work = work_dir or new_work_dir(spark, "daily")
     state = I.starting_store(read_store(spark, tables_dir))
-    parsed = I.parse_batch(read_report_table(spark, tables_dir)).checkpoint(eager=True)
+    parsed = materialize(I.parse_batch(read_report_table(spark, tables_dir)), "daily-parsed")
     stats, log = daily_effects(state, parsed)
     write_log(log, f"{work}/log")
     final = I.apply_prepared(state, I.batch_from_parsed(parsed))

@@ -31,20 +31,27 @@ def ingest_into(spark: SparkSession, envelopes: DataFrame, store: BucketedStore,
     already committed (same ``batch_id``) is skipped.
     """
     prepare_session(spark)
-    if store.latest() is None:
-        initialize_store(spark, store, base_tables_dir)
     if batch_id is not None and store.has_batch(batch_id):
         return None
-    n = store.buckets()
     batch = I.prepare_batch(envelopes, materialize=True)
-    keys = batch.accepted.select(I.bucket_of(F.col("_key"), n).alias("bucket")).distinct()
-    touched = sorted(r.bucket for r in keys.collect())
-    state = store.read_buckets(touched)
-    result = I.apply_prepared(Store(state.scans.drop("bucket"), state.catalog, state.links.drop("bucket")), batch)
+    if store.latest() is None:
+        # A new store: apply the batch to the starting tables and write every bucket once.
+        n = store.requested_buckets
+        state = I.starting_store(read_store(spark, base_tables_dir))
+        touched = None
+        result = I.apply_prepared(state, batch, materialize=True)
+        new_catalog = result.catalog
+    else:
+        n = store.buckets()
+        keys = batch.accepted.select(I.bucket_of(F.col("_key"), n).alias("bucket")).distinct()
+        touched = sorted(r.bucket for r in keys.collect())
+        state = store.read_buckets(touched)
+        result = I.apply_prepared(Store(state.scans.drop("bucket"), state.catalog, state.links.drop("bucket")),
+                                  batch, materialize=True)
+        new_catalog = result.catalog.where("is_new")
     scans = I.with_bucket(result.scans.select(*I.STORED_SCAN_COLUMNS), n)
     links = I.links_with_bucket(result.links, scans, n)
-    new_catalog = result.catalog.where("is_new")
-    return store.commit_buckets(scans, links, touched, new_catalog, result.rejected, batch_id)
+    return store.commit_buckets(scans, links, touched, new_catalog, result.rejected, batch_id, buckets=n)
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from scanfleet.operators import retention as RT
 from scanfleet.operators.ingest import link_counts
 from scanfleet.plans.stored import RETENTION_AGE, RETENTION_KEEP, RETENTION_NOW
 from scanfleet.schemas import CATALOG_COLUMNS, COUNT_FIELDS, LINK_COLUMNS, SCAN_COLUMNS
-from scanfleet.session import new_work_dir, prepare_session
+from scanfleet.session import materialize, new_work_dir, prepare_session
 from scanfleet.sources.export import scans_as_json, top_cves_as_json, write_json_lines
 from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import Store, read_legacy_findings, read_scans, read_store
@@ -55,7 +55,7 @@ def apply_retention(spark: SparkSession, tables_dir: str, now: datetime = RETENT
     store = VersionedStore(spark, store_root or new_work_dir(spark, "retention"))
     base = read_store(spark, tables_dir) if store.latest() is None else store.read()
     survivors, counts = retention_pass(base, now, age, keep)
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts, "retention-counts")
     store.commit(survivors)
     return counts
 

@@ -55,3 +55,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
         local = path[len("file:"):] if path.startswith("file:") else path
         os.makedirs(local, exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan a single
+    time (a reliable checkpoint of an unpersisted plan computes it twice) and
+    the result is columnar, so later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name) + "/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

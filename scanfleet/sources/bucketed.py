@@ -42,9 +42,11 @@ STORED_LINKS = _with_bucket(LINKS_SCHEMA)
 
 
 class BucketedStore(VersionedStore):
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """``buckets`` applies when the store is created (default: the session's shuffle
+        partitions); size it so one bucket holds a few hundred megabytes."""
         super().__init__(spark, root)
-        self.requested_buckets = buckets
+        self.requested_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # -- manifest
     def _manifest(self, version: int) -> DataFrame:
@@ -105,11 +107,14 @@ class BucketedStore(VersionedStore):
         new_catalog.select(*CATALOG_COLUMNS).write.parquet(self.path(v, CATALOG_DIR))
         scans = scans.select(*STORED_SCANS.fieldNames())
         links = links.select(*STORED_LINKS.fieldNames())
-        links.withColumn("bucket_dir", F.col("bucket")).write.partitionBy("bucket_dir") \
-            .parquet(self.path(v, LINKS_DIR))
+        # Rebalancing on the bucket lets adaptive execution write each bucket from few
+        # tasks (few files) while still splitting a bucket that holds a large share.
+        links.withColumn("bucket_dir", F.col("bucket")).hint("rebalance", "bucket_dir") \
+            .write.partitionBy("bucket_dir").parquet(self.path(v, LINKS_DIR))
         if quarantine is not None:
             quarantine.write.parquet(self.path(v, QUARANTINE_DIR))
-        scans.withColumn("bucket_dir", F.col("bucket")).sortWithinPartitions("bucket", "image_name", "created_at") \
+        scans.withColumn("bucket_dir", F.col("bucket")).hint("rebalance", "bucket_dir") \
+            .sortWithinPartitions("bucket_dir", "image_name", "created_at") \
             .write.partitionBy("bucket_dir").parquet(self.path(v, SCANS_DIR))
         if previous is None:
             where, catalog_versions = {}, []

@@ -143,16 +143,22 @@ def test_day_batches_end_in_the_batch_state(spark, work_dir):
 
 def test_a_batch_rewrites_only_its_buckets(spark, work_dir):
     folder = data_dir("sf0.001")
-    store = BucketedStore(spark, work_dir, buckets=64)
     reports = read_report_table(spark, folder)
     accepted = R.validate_reports(reports).where("accepted").select("report_id")
-    one = reports.join(accepted, "report_id", "left_semi").orderBy("ingested_at", "report_id").limit(1)
+    ordered = reports.join(accepted, "report_id", "left_semi").orderBy("ingested_at", "report_id")
+    first, second = [row.report_id for row in ordered.limit(2).collect()]
+    one = reports.where(F.col("report_id") == first)
+    two = reports.where(F.col("report_id") == second)
+
+    store = BucketedStore(spark, work_dir, buckets=64)
     P.ingest_into(spark, one, store, folder)
+    P.ingest_into(spark, two, store, folder)
     versions = store.versions()
     manifest = {r.bucket: r.version for r in spark.read.parquet(store.path(versions[-1], "manifest"))
                 .where("kind = 'bucket'").collect()}
     assert len(manifest) == 64
     assert sum(1 for v in manifest.values() if v == versions[-1]) == 1
+
     whole = f"{work_dir}-whole"
-    P.ingest_into(spark, one, BucketedStore(spark, whole, buckets=8), folder)
+    P.ingest_into(spark, one.unionByName(two), BucketedStore(spark, whole, buckets=8), folder)
     assert _committed(spark, work_dir) == _committed(spark, whole)

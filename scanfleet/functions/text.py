@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters (the set Go's unicode.IsSpace accepts):
+# Unicode White_Space characters:
 # TAB, LF, VT, FF, CR, SPACE, NEL, NBSP, OGHAM SPACE MARK, EN QUAD..HAIR SPACE,
 # LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE,
 # IDEOGRAPHIC SPACE. Spark's trim() removes only the ASCII space.

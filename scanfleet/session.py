@@ -8,12 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs' results depend on: all timestamps and day/week buckets are
-# UTC, and a JSON object with a repeated key keeps its last value (as the
-# scanner-report decoders do) instead of failing to parse.
+# Settings the jobs depend on: all timestamps and day/week buckets are UTC; a
+# JSON object with a repeated key keeps its last value instead of failing to
+# parse; and adaptive execution stays on, because joins of links to the catalog
+# on a catalog id or triple that a large share of links carry rely on its
+# runtime broadcast choice and its splitting of skewed join partitions.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 

@@ -183,3 +183,17 @@ def test_parse_image_refs_distinct_untrimmed(spark):
     rows = [("a", report(" nginx:1 ", tags=["nginx:1"])), ("b", report("nginx:1")), ("c", '{"ArtifactName": 5}')]
     got = {r.ref: (r.image_name, r.image_tag) for r in R.parse_image_refs(envelopes(spark, rows)).collect()}
     assert got == {" nginx:1 ": ("nginx", "1"), "nginx:1": ("nginx", "1")}
+
+
+def test_report_files_round_trip(spark, work_dir):
+    from scanfleet.sources.reports import read_report_files
+    docs = {"a.json": report("nginx:1.25", results=[{"Vulnerabilities": [vuln()]}]),
+            "b.json": '{\n  "ArtifactName": "alpine:3.19"\n}\n', "c.json": "not-json"}
+    for name, text in docs.items():
+        with open(f"{work_dir}/{name}", "w") as fh:
+            fh.write(text)
+    env = read_report_files(spark, work_dir)
+    got = {r.report_id.rsplit("/", 1)[-1]: r for r in env.collect()}
+    assert {k: r.raw for k, r in got.items()} == docs
+    reasons = {r.report_id.rsplit("/", 1)[-1]: r.reject_reason for r in R.validate_reports(env).collect()}
+    assert reasons == {"a.json": None, "b.json": None, "c.json": "invalid_json"}

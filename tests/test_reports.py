@@ -197,3 +197,19 @@ def test_report_files_round_trip(spark, work_dir):
     assert {k: r.raw for k, r in got.items()} == docs
     reasons = {r.report_id.rsplit("/", 1)[-1]: r.reject_reason for r in R.validate_reports(env).collect()}
     assert reasons == {"a.json": None, "b.json": None, "c.json": "invalid_json"}
+
+
+def test_report_lines_keep_envelope_fields(spark, work_dir):
+    import json as _json
+    from scanfleet.sources.reports import read_report_lines
+    lines = [{"report_id": "r1", "ingested_at": "2026-04-20T10:00:00Z", "raw": report("nginx:1"),
+              "image_override": "", "tag_override": None},
+             {"report_id": "r2", "ingested_at": "2026-04-20T11:00:00Z", "raw": "[]"}]
+    with open(f"{work_dir}/batch.jsonl", "w") as fh:
+        fh.write("\n".join(_json.dumps(x) for x in lines) + "\n")
+    env = read_report_lines(spark, f"{work_dir}/batch.jsonl")
+    got = {r.report_id: r for r in env.collect()}
+    assert got["r1"].raw == lines[0]["raw"] and got["r1"].image_override == ""
+    assert got["r2"].image_override is None
+    reasons = {r.report_id: r.reject_reason for r in R.validate_reports(env).collect()}
+    assert reasons == {"r1": None, "r2": "invalid_metadata"}

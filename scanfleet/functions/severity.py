@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanfleet.functions.text import trim_space
+from scanfleet.functions.text import strip_space, trim_space
 
 # The five severity names in their report order, and the stored count column of each.
 SEVERITIES = ["CRITICAL", "HIGH", "MEDIUM", "LOW", "UNKNOWN"]
@@ -44,7 +44,7 @@ def count_column_for(severity_argument: str) -> str:
 
     The argument is trimmed and uppercased; anything but the five names is an error.
     """
-    name = severity_argument.strip().upper()
+    name = strip_space(severity_argument).upper()
     if name not in COUNT_COLUMNS:
         raise ValueError(f"unknown severity {severity_argument!r}; expected one of {SEVERITIES}")
     return COUNT_COLUMNS[name]

@@ -14,6 +14,14 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 _TRIM_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters, for trimming caller arguments in Python.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def strip_space(value: str) -> str:
+    """Trim a caller argument with the same white-space rule as ``trim_space``."""
+    return value.strip(WHITE_SPACE_CHARS)
 
 
 def trim_space(c: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfleet.functions.severity import count_column_for
+from scanfleet.functions.text import strip_space
 from scanfleet.operators.ordering import (
     DEFAULT_LIST_LIMIT,
     newest_first,
@@ -24,13 +25,13 @@ def scans_by_tag(scans: DataFrame, tag: str) -> DataFrame:
 
 def scans_by_image(scans: DataFrame, image: str) -> DataFrame:
     """One image's history across tags, newest first, numbered. The argument is trimmed."""
-    return number_rows(scans.where(F.col("image_name") == F.lit(image.strip())), newest_first())
+    return number_rows(scans.where(F.col("image_name") == F.lit(strip_space(image))), newest_first())
 
 
 def scans_by_image_severity(scans: DataFrame, image: str, severity: str) -> DataFrame:
     """One image's scans whose stored count for ``severity`` is above zero, newest first."""
     column = count_column_for(severity)
-    hits = scans.where((F.col("image_name") == F.lit(image.strip())) & (F.col(column) > 0))
+    hits = scans.where((F.col("image_name") == F.lit(strip_space(image))) & (F.col(column) > 0))
     return number_rows(hits, newest_first())
 
 
@@ -42,8 +43,8 @@ def list_scans(scans: DataFrame, image: str | None = None, tag: str | None = Non
     returns everything after it.
     """
     df = scans
-    if image is not None and image.strip():
-        df = df.where(F.col("image_name") == F.lit(image.strip()))
+    if image is not None and strip_space(image):
+        df = df.where(F.col("image_name") == F.lit(strip_space(image)))
     if tag is not None and tag != "":
         df = df.where(F.col("image_tag") == F.lit(tag))
     if limit is None and offset is None:
@@ -104,7 +105,7 @@ BUCKETS = {"day": day_bucket, "week": week_bucket}
 
 def bucket_unit(unit: str | None) -> str:
     """Trimmed, lowercased unit; 'day' by default; anything but day or week is an error."""
-    u = "day" if unit is None or unit.strip() == "" else unit.strip().lower()
+    u = "day" if unit is None or strip_space(unit) == "" else strip_space(unit).lower()
     if u not in BUCKETS:
         raise ValueError(f"unknown trend unit {unit!r}; expected 'day' or 'week'")
     return u

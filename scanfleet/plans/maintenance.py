@@ -145,3 +145,22 @@ def export_top_cves_json(spark: SparkSession, tables_dir: str, out_dir: str | No
     written = spark.read.parquet(f"{folder}/by_rank")
     write_json_lines(written, f"{folder}/json")
     return written
+
+
+def retain_ingest_store(spark: SparkSession, store_root: str, now: datetime = RETENTION_NOW,
+                        age: timedelta | None = RETENTION_AGE, keep: int | None = RETENTION_KEEP) -> DataFrame:
+    """One retention pass over a store written by ingestion; returns the deletion counts.
+
+    Every bucket is rewritten (a policy can delete in any of them) and the catalog
+    is left unchanged.
+    """
+    from scanfleet.sources.bucketed import BucketedStore
+
+    prepare_session(spark)
+    store = BucketedStore(spark, store_root)
+    current = store.read_buckets()
+    survivors, counts = retention_pass(current, now, age, keep)
+    counts = materialize(counts, "retention-counts")
+    empty_catalog = current.catalog.limit(0)
+    store.commit_buckets(survivors.scans, survivors.links, None, empty_catalog, buckets=store.buckets())
+    return counts

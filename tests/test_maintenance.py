@@ -105,3 +105,23 @@ def test_scan_documents(spark, work_dir):
     assert set(json.loads(tops[0].json)) == {"CVEID", "Severity", "Title", "ImageCount", "Fixable"}
     lines = spark.read.text(f"{work_dir}/json").count()
     assert lines == len(tops)
+
+
+def test_retention_on_an_ingest_store(spark, work_dir):
+    from scanfleet.plans import ingest as P
+    from scanfleet.sources.bucketed import BucketedStore
+    from scanfleet.sources.tables import read_report_table
+    folder = data_dir("sf0.001")
+    store = BucketedStore(spark, work_dir)
+    P.ingest_into(spark, read_report_table(spark, folder), store, folder)
+    before = store.read()
+    counts = M.retain_ingest_store(spark, work_dir).first()
+    after = store.read()
+    assert counts.scans_deleted + counts.scans_kept == before.scans.count() == \
+        after.scans.count() + counts.scans_deleted
+    assert after.links.count() == counts.links_kept
+    assert after.catalog.count() == before.catalog.count()
+    marked = RT.mark_expired(before.scans, stored.RETENTION_NOW, stored.RETENTION_AGE, stored.RETENTION_KEEP)
+    assert {r.id for r in after.scans.collect()} == {r.id for r in marked.where("not deleted").collect()}
+    again = M.retain_ingest_store(spark, work_dir).first()
+    assert again.scans_deleted == 0

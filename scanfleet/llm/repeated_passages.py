@@ -90,20 +90,33 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names)
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """The places of all windows of a bucket that occur twice or more, by document."""
-    hashes = np.concatenate([np.frombuffer(h.as_buffer(), dtype=np.uint64) for h in table.column("hashes")])
-    again = repeated(hashes)
-    places = [unpack_places(p.as_buffer()) for p in table.column("places")]
-    settled = [unpack_places(p.as_buffer()) for p in table.column("settled")]
-    keys = np.concatenate([np.concatenate([k for k, _ in places])[again], *(k for k, _ in settled)])
-    starts = np.concatenate([np.concatenate([p for _, p in places])[again], *(p for _, p in settled)])
+def _joined(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    places = [unpack_places(p.as_buffer()) for p in packed]
+    return tuple(np.concatenate(column) for column in zip(*places))
+
+
+def _count(table: pa.Table, buckets: int) -> pa.Table:
+    """The places of all windows of a bucket that occur twice or more, by groups of documents."""
+    again = repeated(np.concatenate([np.frombuffer(h.as_buffer(), dtype=np.uint64) for h in table.column("hashes")]))
+    found, settled = _joined(table.column("places")), _joined(table.column("settled"))
+    keys, starts = (np.concatenate((f[again], s)) for f, s in zip(found, settled))
+    group = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((keys, group))
+    groups, heads = np.unique(group[order], return_index=True)
+    packed = [pack_places(keys[own], starts[own]) for own in np.split(order, heads[1:]) if len(own)]
+    return pa.table({"group": pa.array(groups, type=pa.int32()), "places": pa.array(packed, type=pa.binary())})
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """The places of a group of documents, one row for each document."""
+    keys, starts = _joined(table.column("places"))
     order = np.argsort(keys, kind="stable")
-    keys, starts = keys[order], starts[order].astype("<u4")
-    heads = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), dtype=bool), keys[1:] != keys[:-1])))
-    offsets = (np.append(heads, len(keys)) * 4).astype(np.int32)
-    lists = pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(offsets), pa.py_buffer(starts)])
-    return pa.table({"key": pa.array(keys[heads], type=pa.int64()), "starts": lists})
+    keys, heads = np.unique(keys[order], return_index=True)
+    ends = np.append(heads, len(starts)).astype(np.int32) * 4
+    lists = pa.Array.from_buffers(
+        pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(starts[order].astype("<u4"))]
+    )
+    return pa.table({"key": pa.array(keys, type=pa.int64()), "starts": lists})
 
 
 def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
@@ -123,8 +136,8 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     dealt = documents.select("key", "text").mapInArrow(
         lambda batches: _deal(batches, window, buckets), "bucket int, hashes binary, places binary, settled binary"
     )
-    starts = dealt.groupBy("bucket").applyInArrow(_count, "key long, starts binary")
-    by_document = starts.groupBy("key").agg(F.collect_list("starts").alias("starts"))
+    found = dealt.groupBy("bucket").applyInArrow(lambda rows: _count(rows, buckets), "group int, places binary")
+    by_document = found.groupBy("group").applyInArrow(_gather, "key long, starts binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -140,7 +153,7 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
                 words = unpack(packed).split()
                 n_words.append(len(words))
                 if found:
-                    gone = covered(np.frombuffer(b"".join(found), dtype="<u4").astype(np.int64), window, len(words))
+                    gone = covered(np.frombuffer(found, dtype="<u4").astype(np.int64), window, len(words))
                     words = [words[i] for i in np.flatnonzero(~gone)]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words).decode())

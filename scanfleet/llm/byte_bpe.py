@@ -24,7 +24,7 @@ from scanfleet.llm.textblocks import text_steps
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMORY = 600_000
+MEMORY = 300_000
 
 
 class _Memory(dict):

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -41,15 +42,15 @@ def text_steps(
     its own, never cut.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
+        texts = batch.column(column).cast(pa.binary())
         start = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > step_bytes:
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+            if size and size + length > step_bytes:
+                yield batch.slice(start, i - start), [t or b"" for t in texts[start:i].to_pylist()]
                 start, size = i, 0
-            size += len(text)
+            size += length
         if start < len(texts):
-            yield batch.slice(start), texts[start:]
+            yield batch.slice(start), [t or b"" for t in texts[start:].to_pylist()]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

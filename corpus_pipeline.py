@@ -40,9 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text, and whether they decode to that text again."""
     ranks = queries.vocabulary_path(queries.RANK_FILE)
-    encoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("round_trip", same).drop("decoded")
+    return byte_bpe.encode_texts(docs, ranks, restored="round_trip")
 
 
 STAGES = [

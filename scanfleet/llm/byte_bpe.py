@@ -121,30 +121,47 @@ def _load(rank_file: str) -> ByteBpe:
     return ByteBpe.from_file(rank_file)
 
 
-def _append(df: DataFrame, source: str, name: str, convert) -> DataFrame:
-    """``df`` with a binary column computed from ``source``; an equal name is replaced."""
-    kept = [c for c in df.columns if c != name]
-    schema = T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, T.BinaryType())])
+def _append(df: DataFrame, source: str, convert, made: dict[str, tuple[T.DataType, pa.DataType]]) -> DataFrame:
+    """``df`` with columns computed from ``source``; columns with their names are replaced."""
+    kept = [c for c in df.columns if c not in made]
+    schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(n, t) for n, (t, _) in made.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = convert()
         for batch, values in text_steps(batches, source):
-            made = pa.array([one(v) for v in values], type=pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, name])
+            columns = zip(*map(one, values))
+            arrays = [pa.array(column, type=t) for column, (_, t) in zip(columns, made.values())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *arrays], [*kept, *made])
 
     return df.mapInArrow(run, schema)
 
 
-def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(
+    df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", restored: str | None = None
+) -> DataFrame:
     """Add the token ids of every text, as little-endian unsigned 32-bit integers.
 
-    All rows and columns stay; a column that already has the name of the result is
+    ``restored`` names a further column, which says whether the ids decode to the text
+    again. All rows and columns stay; a column that already has the name of a result is
     replaced. A null text has no ids, as an empty one. ``rank_file`` is readable on
     every worker.
     """
-    return _append(df, text, ids, lambda: lambda t, bpe=_load(rank_file): bpe.encode(t.decode()))
+
+    def convert():
+        bpe = _load(rank_file)
+
+        def one(value: bytes) -> tuple:
+            made = bpe.encode(value.decode())
+            return (made, bpe.decode(made) == value) if restored else (made,)
+
+        return one
+
+    made = {ids: (T.BinaryType(), pa.binary())} | ({restored: (T.BooleanType(), pa.bool_())} if restored else {})
+    return _append(df, text, convert, made)
 
 
 def decode_texts(df: DataFrame, rank_file: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids of every row stand for; null ids give none."""
-    return _append(df, ids, decoded, lambda: _load(rank_file).decode)
+    return _append(
+        df, ids, lambda: lambda value, bpe=_load(rank_file): (bpe.decode(value),), {decoded: (T.BinaryType(), pa.binary())}
+    )

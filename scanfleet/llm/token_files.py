@@ -12,6 +12,7 @@ can hold them.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,8 @@ BLOCK = 256
 #: The share of a block's values that the packed width holds.
 PERCENTILE = 90
 SEGMENT_IDS = 1 << 20
-MEMORY = 400_000
+MEMORY = 600_000
+ASCII_SIGNS = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum())
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -102,7 +104,8 @@ def unpack_ids(packed: bytes, start: int = 0, stop: int | None = None) -> np.nda
 class WordEncoder(dict):
     """Token ids of words between ASCII white space, which the vocabulary never joins.
 
-    The ids of up to ``MEMORY`` words are remembered, as words recur.
+    It ignores case, and signs after a letter are tokens of their own, so ``Word,`` is
+    ``word`` and ``,``. The ids of up to ``MEMORY`` words are remembered, as words recur.
     """
 
     def __init__(self, vocabulary: str):
@@ -113,12 +116,17 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        made = self[word] = np.array(ids, dtype="<u4").tobytes()
+        core = word.rstrip(ASCII_SIGNS)
+        if core != word and core[-1:].isalpha():
+            made = self[core] + self[word[len(core) :]]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            made = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = made
         return made
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 @lru_cache(maxsize=1)

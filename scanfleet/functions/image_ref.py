@@ -1,13 +1,13 @@
-"""Image references: canonical short name and tag of strings such as
+"""Image references: short name and tag of strings such as
 ``registry.example.com:5000/team/app:1.2@sha256:...``.
 
-A reference is first matched against the strict Docker reference grammar
-(host with optional port, lowercase path components, tag, sha256 digest).
-When it matches, the digest is dropped and the default registry
-(``docker.io``) and its ``library/`` prefix are removed from the name; no
-``latest`` tag is implied. When it does not match, the text is split at its
-last colon, unless the part after the colon contains a ``/``.
-Everything runs as JVM regular expressions.
+A well-formed reference is ``[host[:port]/]path[:tag][@digest]``. Its digest is
+dropped, and so is the default registry, with the ``library/`` folder that holds the
+default registry's own images. Anything else is split at its last colon, unless a
+slash follows there. No ``latest`` tag is implied.
+
+A reference is taken apart by its separators, and each part is held against a small
+pattern. Text too long for a well-formed reference is never matched at all.
 """
 
 from __future__ import annotations
@@ -18,82 +18,66 @@ from pyspark.sql import functions as F
 from scanfleet.functions.expressions import let
 from scanfleet.functions.text import trim_space
 
-# The reference grammar, as regular expressions.
-ALPHANUMERIC = r"[a-z0-9]+"
-SEPARATOR = r"(?:[._]|__|[-]+)"
-PATH_COMPONENT = rf"{ALPHANUMERIC}(?:{SEPARATOR}{ALPHANUMERIC})*"
-DOMAIN_NAME_COMPONENT = r"(?:[a-zA-Z0-9]|[a-zA-Z0-9][a-zA-Z0-9-]*[a-zA-Z0-9])"
-IPV6_ADDRESS = r"\[(?:[a-fA-F0-9:]+)\]"
-HOST = rf"(?:{DOMAIN_NAME_COMPONENT}(?:\.{DOMAIN_NAME_COMPONENT})*|{IPV6_ADDRESS})"
-DOMAIN_AND_PORT = rf"{HOST}(?::[0-9]+)?"
-NAME = rf"(?:{DOMAIN_AND_PORT}/)?{PATH_COMPONENT}(?:/{PATH_COMPONENT})*"
-TAG = r"[\w][\w.-]{0,127}"
-DIGEST = r"sha256:[a-f0-9]{64}"
-REFERENCE = rf"^({NAME})(?::({TAG}))?(?:@{DIGEST})?$"
-BARE_IDENTIFIER = r"^[a-f0-9]{64}$"
-
-DEFAULT_DOMAIN = "docker.io"
-LEGACY_DEFAULT_DOMAIN = "index.docker.io"
-OFFICIAL_REPO_PREFIX = "library/"
-NAME_TOTAL_LENGTH_MAX = 255
+DEFAULT_HOSTS = ("docker.io", "index.docker.io")
+OWN_IMAGES = "library/"
+LONGEST_NAME, LONGEST_TAG = 255, 128
+DIGEST_SUFFIX = "@sha256:[0-9a-f]{64}$"
+#: Longest name, colon and tag, and digest.
+LONGEST_REFERENCE = LONGEST_NAME + 1 + LONGEST_TAG + len("@sha256:") + 64
+
+_FOLDER = "^[a-z0-9]++(?:(?:__|[._]|-++)[a-z0-9]++)*+$"
+_HOST = "^[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:[.][A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?)*(?::[0-9]+)?$"
+_TAG = rf"^\w[\w.-]{{0,{LONGEST_TAG - 1}}}$"
 
 
 def parse_image_ref(ref: Column) -> Column:
     """STRUCT<image_name STRING, image_tag STRING> of a reference column (null gives '', '')."""
-    return let(F.coalesce(trim_space(ref), F.lit("")), _parse_trimmed)
-
-
-def _parse_trimmed(t: Column) -> Column:
-    head = F.substring_index(t, "/", 1)
-    explicit_host = (F.instr(t, "/") > 0) & (
-        head.contains(".") | head.contains(":") | (head == F.lit("localhost")) | (F.lower(head) != head)
-    )
-    # Normalise the domain the way the strict parser does before matching.
-    domain = F.when(explicit_host & (head != F.lit(LEGACY_DEFAULT_DOMAIN)), head).otherwise(F.lit(DEFAULT_DOMAIN))
-    rest0 = F.when(explicit_host, t.substr(F.instr(t, "/") + 1, F.length(t))).otherwise(t)
-    parts = F.struct(domain.alias("domain"), rest0.alias("rest0"))
-    return let(parts, lambda p: _match(t, p["domain"], p["rest0"]))
-
-
-def _match(t: Column, domain: Column, rest0: Column) -> Column:
-    rest = F.when(
-        (domain == F.lit(DEFAULT_DOMAIN)) & ~rest0.contains("/"), F.concat(F.lit(OFFICIAL_REPO_PREFIX), rest0)
-    ).otherwise(rest0)
-
-    def matched(r: Column) -> Column:
-        full = F.concat(domain, F.lit("/"), r)
-        remote = F.substring_index(r, ":", 1)
-        m = F.struct(
-            F.regexp_extract(full, REFERENCE, 1).alias("name"),
-            F.regexp_extract(full, REFERENCE, 2).alias("tag"),
-            (F.lower(remote) == remote).alias("lower_ok"),
-        )
-        return let(m, lambda m: _choose(t, m["name"], m["tag"], m["lower_ok"]))
-
-    return let(rest, matched)
-
-
-def _choose(t: Column, m_name: Column, m_tag: Column, lower_ok: Column) -> Column:
-    strict = (m_name != "") & lower_ok & ~t.rlike(BARE_IDENTIFIER) & (F.length(m_name) <= NAME_TOTAL_LENGTH_MAX)
-    # Familiar (short) name: drop the default domain, then "library/" when one segment remains.
-    default_prefix = DEFAULT_DOMAIN + "/"
-    path = F.substring(m_name, len(default_prefix) + 1, 1 << 20)
-    after_library = F.substring(path, len(OFFICIAL_REPO_PREFIX) + 1, 1 << 20)
-    short_name = (
-        F.when(~m_name.startswith(default_prefix), m_name)
-        .when(path.startswith(OFFICIAL_REPO_PREFIX) & ~after_library.contains("/"), after_library)
-        .otherwise(path)
-    )
-    # Fallback: split at the last colon unless what follows holds a '/'.
-    after = F.substring_index(t, ":", -1)
-    split = t.contains(":") & ~after.contains("/")
-    loose_name = F.when(split, t.substr(F.lit(1), F.length(t) - F.length(after) - 1)).otherwise(t)
-    loose_tag = F.when(split, after).otherwise(F.lit(""))
-    name = F.when(t == "", F.lit("")).when(strict, short_name).otherwise(loose_name)
-    tag = F.when(t == "", F.lit("")).when(strict, m_tag).otherwise(loose_tag)
+    return let(F.coalesce(trim_space(ref), F.lit("")), lambda text: F.coalesce(_well_formed(text), _any_text(text)))
+
+
+def _name_and_tag(name: Column, tag: Column) -> Column:
     return F.struct(name.alias("image_name"), tag.alias("image_tag"))
 
 
+def _any_text(text: Column) -> Column:
+    last = F.substring_index(text, ":", -1)
+    name = F.substr(text, F.lit(1), F.length(text) - F.length(last) - 1)
+    has_tag = text.contains(":") & ~last.contains("/")
+    return F.when(has_tag, _name_and_tag(name, last)).otherwise(_name_and_tag(text, F.lit("")))
+
+
+def _well_formed(text: Column) -> Column:
+    """Name and tag, or null unless the text has the strict form."""
+    short = F.when(F.length(text) <= LONGEST_REFERENCE, text).otherwise("")
+
+    def split_host(rest: Column) -> Column:
+        first = F.substring_index(rest, "/", 1)
+        is_host = rest.contains("/") & (first.rlike(r"[.:\p{Lu}]") | (first == "localhost"))
+        after_host = F.substr(rest, F.length(first) + 2)
+        parts = F.struct(
+            F.when(is_host, first).otherwise(DEFAULT_HOSTS[0]).alias("host"),
+            F.when(is_host, after_host).otherwise(rest).alias("path"),
+        )
+        return let(parts, lambda p: judge(p["host"], F.substring_index(p["path"], ":", 1), p["path"]))
+
+    def judge(host: Column, path: Column, tagged: Column) -> Column:
+        tag = F.substr(tagged, F.length(path) + 2)
+        on_default = host.isin(*DEFAULT_HOSTS)
+        implied = F.when(on_default & ~path.contains("/"), len(OWN_IMAGES)).otherwise(0)
+        host_length = F.when(on_default, len(DEFAULT_HOSTS[0])).otherwise(F.length(host))
+        valid = (
+            host.rlike(_HOST)
+            & F.forall(F.split(path, "/", -1), lambda folder: folder.rlike(_FOLDER))
+            & ((tagged == path) | tag.rlike(_TAG))
+            & (host_length + 1 + implied + F.length(path) <= LONGEST_NAME)
+        )
+        own = path.startswith(OWN_IMAGES) & (F.size(F.split(path, "/")) == 2)
+        plain = F.when(own, F.substr(path, F.lit(len(OWN_IMAGES) + 1))).otherwise(path)
+        return F.when(valid, _name_and_tag(F.when(on_default, plain).otherwise(F.concat_ws("/", host, path)), tag))
+
+    return let(F.regexp_replace(short, DIGEST_SUFFIX, ""), split_host)
+
+
 def with_image_ref(df: DataFrame, ref: str, name_out: str, tag_out: str) -> DataFrame:
     """Add the canonical name and tag of the reference column ``ref``."""
     parsed = parse_image_ref(F.col(ref))

@@ -95,55 +95,30 @@ def text(obj, key) -> str:
     return v if isinstance(v, str) else ""
 
 
-# Image references.
-COMP = r"[a-z0-9]+(?:(?:[._]|__|[-]+)[a-z0-9]+)*"
-DCOMP = r"(?:[a-zA-Z0-9]|[a-zA-Z0-9][a-zA-Z0-9-]*[a-zA-Z0-9])"
-HOST = rf"(?:{DCOMP}(?:\.{DCOMP})*|\[(?:[a-fA-F0-9:]+)\])"
-NAME = rf"(?:{HOST}(?::[0-9]+)?/)?{COMP}(?:/{COMP})*"
-REF = re.compile(rf"({NAME})(?::([\w][\w.-]{{0,127}}))?(?:@sha256:[a-f0-9]{{64}})?", re.ASCII)
-
-
 def split_ref(ref):
-    t = trim(ref or "")
-    if t == "":
-        return "", ""
-    strict = _strict(t)
-    if strict is not None:
-        return strict
-    if ":" not in t:
-        return t, ""
-    i = t.rindex(":")
-    after = t[i + 1:]
-    if "/" in after:
-        return t, ""
-    return t[:i], after
-
-
-def _strict(t):
-    if re.fullmatch(r"[a-f0-9]{64}", t):
-        return None
-    i = t.find("/")
-    head = t[:i] if i >= 0 else ""
-    if i == -1 or (not any(c in head for c in ".:") and head != "localhost" and head.lower() == head):
-        domain, rest = "docker.io", t
-    else:
-        domain, rest = head, t[i + 1:]
-    if domain == "index.docker.io":
-        domain = "docker.io"
-    if domain == "docker.io" and "/" not in rest:
-        rest = "library/" + rest
-    remote = rest.split(":", 1)[0]
-    if remote.lower() != remote:
-        return None
-    m = REF.fullmatch(domain + "/" + rest)
-    if not m or len(m.group(1)) > 255:
-        return None
-    name, tag = m.group(1), m.group(2) or ""
-    if name.startswith("docker.io/"):
-        name = name[len("docker.io/"):]
-        if name.startswith("library/") and "/" not in name[len("library/"):]:
-            name = name[len("library/"):]
-    return name, tag
+    """Name and tag of an image reference, read from left to right."""
+    text = trim(ref or "")
+    name, _, tag = text.rpartition(":")
+    loose = (name, tag) if name + tag != text and "/" not in tag else (text, "")
+    head, at, digest = text.partition("@")
+    if at and not (digest.startswith("sha256:") and len(digest) == 71 and set(digest[7:]) <= set("0123456789abcdef")):
+        return loose
+    folders = head.split("/")
+    host = "docker.io"
+    if len(folders) > 1 and (folders[0] == "localhost" or "." in folders[0] or ":" in folders[0] or not folders[0].islower() and folders[0].lower() != folders[0]):
+        host = folders.pop(0)
+        if host == "index.docker.io":
+            host = "docker.io"
+    folders[-1], colon, tag = folders[-1].partition(":")
+    good = all(re.fullmatch("[a-z0-9]+((__|[._]|-+)[a-z0-9]+)*", f) for f in folders)
+    good = good and all(re.fullmatch("[A-Za-z0-9]([A-Za-z0-9-]*[A-Za-z0-9])?", f) for f in host.split(":")[0].split("."))
+    good = good and (":" not in host or host.count(":") == 1 and re.fullmatch("[0-9]+", host.split(":")[1]))
+    good = good and (not colon or re.fullmatch("[A-Za-z0-9_][A-Za-z0-9_.-]{0,127}", tag))
+    if not good or len("/".join([host, *(["library"] if host == "docker.io" and len(folders) == 1 else []), *folders])) > 255:
+        return loose
+    if host == "docker.io":
+        return "/".join(folders[1:] if len(folders) == 2 and folders[0] == "library" else folders), tag
+    return "/".join([host, *folders]), tag
 
 
 def first(*vals):

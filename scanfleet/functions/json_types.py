@@ -26,15 +26,18 @@ def parse_document(raw: Column) -> Column:
     """The root value of ``raw`` as VARIANT, or null unless ``raw`` is exactly one JSON text.
 
     Spark's JSON parser ignores text after the first value, so the document is
-    parsed as the only element of an array: trailing text either breaks that
-    array or adds a second element. Empty or blank input gives an empty array.
+    parsed as the first of exactly two elements of an array. The second is a hash
+    of the document, which no trailing text can hold: text that closes the array
+    early hides it, and text with more elements moves it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    seal = F.md5(raw.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), seal, F.lit('"]')))
 
-    def only_element(w: Column) -> Column:
-        return F.when(F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant"))
+    def first_of_two(w: Column) -> Column:
+        sealed = F.try_variant_get(w["parsed"], "$[1]", "string") == w["seal"]
+        return F.when(sealed, F.try_variant_get(w["parsed"], "$[0]", "variant"))
 
-    return let(wrapped, only_element)
+    return let(F.struct(wrapped.alias("parsed"), seal.alias("seal")), first_of_two)
 
 
 def field(value: Column, path: str) -> Column:

@@ -42,10 +42,14 @@ def first_non_empty(*cols: Column) -> Column:
 def equals_ignore_case(c: Column, value: str) -> Column:
     """Case-insensitive equality with a literal, without trimming.
 
-    Approximates Unicode simple case folding, which maps each character to one
-    character: the strings must have the same length, and compare equal after
-    uppercasing then lowercasing (so 'ſ' matches 's', while 'ß' does not match
-    'SS').
+    Follows Unicode simple case folding, which maps each character to one character:
+    'ſ' matches 's' and 'ς' matches 'σ', while 'ß' does not match 'SS' and a dotless
+    'ı' does not match 'i'.
     """
     v = F.lit(value)
-    return (F.length(c) == F.length(v)) & (F.lower(F.upper(c)) == F.lower(F.upper(v)))
+    return (F.length(c) == F.length(v)) & (_fold(c) == _fold(v))
+
+
+def _fold(c: Column) -> Column:
+    """Lower case, after letters that lower case leaves apart from their plain form."""
+    return F.lower(F.translate(c, "ſςµϐϑϕϖϰϱϵẛ", "sσμβθφπκρεṡ"))

@@ -106,6 +106,8 @@ def migrate(store: Store, legacy: DataFrame) -> Store:
     catalog = store.catalog.select(*CATALOG_COLUMNS).unionByName(added.select(*CATALOG_COLUMNS))
     legacy_links = legacy_rows.select(*LINK_COLUMNS).join(
         store.links.select("scan_id", "vulnerability_id"), ["scan_id", "vulnerability_id"], "left_anti")
+    # findings of scans that an earlier run removed stay out
+    legacy_links = legacy_links.join(kept.select(F.col("id").alias("scan_id")), "scan_id", "left_semi")
     links = store.links.select(*LINK_COLUMNS).unionByName(legacy_links)
     links = links.join(removed.select(F.col("id").alias("scan_id")), "scan_id", "left_anti")
     return Store(kept.select(*SCAN_COLUMNS), catalog, links)

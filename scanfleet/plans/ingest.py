@@ -12,27 +12,16 @@ from scanfleet.sources.bucketed import BucketedStore
 from scanfleet.sources.tables import Store, read_report_table, read_store
 
 
-def initialize_store(spark: SparkSession, store: BucketedStore, base_tables_dir: str) -> int:
-    """Write the starting state (stored tables, scans deduplicated by digest) as version 1."""
-    state = I.starting_store(read_store(spark, base_tables_dir))
-    n = store.requested_buckets
-    scans = I.with_bucket(state.scans, n)
-    links = I.links_with_bucket(state.links, scans, n)
-    return store.commit_buckets(scans, links, None, state.catalog, buckets=n)
-
-
-def ingest_into(spark: SparkSession, envelopes: DataFrame, store: BucketedStore, base_tables_dir: str,
-                batch_id: int | None = None) -> int | None:
+def ingest_into(spark: SparkSession, envelopes: DataFrame, store: BucketedStore, base_tables_dir: str) -> int:
     """Apply a batch of report envelopes to the newest version of ``store`` and commit.
 
     A store with no version yet starts from the tables in ``base_tables_dir``. Only
     the buckets the batch's reports hash to are read and rewritten. Rejected
-    reports are written with their reason beside the tables. A stream micro-batch
-    already committed (same ``batch_id``) is skipped.
+    reports are written with their reason beside the tables. Applying a batch again
+    changes nothing, as each scan remembers the report that last set it; so batches
+    need no numbers, and any number of streams can share a store.
     """
     prepare_session(spark)
-    if batch_id is not None and store.has_batch(batch_id):
-        return None
     batch = I.prepare_batch(envelopes, materialize=True)
     if store.latest() is None:
         # A new store: apply the batch to the starting tables and write every bucket once.
@@ -51,7 +40,7 @@ def ingest_into(spark: SparkSession, envelopes: DataFrame, store: BucketedStore,
         new_catalog = result.catalog.where("is_new")
     scans = I.with_bucket(result.scans.select(*I.STORED_SCAN_COLUMNS), n)
     links = I.links_with_bucket(result.links, scans, n)
-    return store.commit_buckets(scans, links, touched, new_catalog, result.rejected, batch_id, buckets=n)
+    return store.commit_buckets(scans, links, touched, new_catalog, result.rejected, buckets=n)
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -95,7 +95,7 @@ class BucketedStore(VersionedStore):
     # -- writing
     def commit_buckets(self, scans: DataFrame, links: DataFrame, touched: list[int] | None,
                        new_catalog: DataFrame, quarantine: DataFrame | None = None,
-                       batch_id: int | None = None, buckets: int | None = None) -> int:
+                       buckets: int | None = None) -> int:
         """Write a version replacing the ``touched`` buckets (all buckets when None).
 
         ``scans`` and ``links`` must hold every row of the touched buckets, with a
@@ -127,11 +127,10 @@ class BucketedStore(VersionedStore):
         self.spark.createDataFrame(rows, "kind string, bucket int, version int").coalesce(1) \
             .write.parquet(self.path(v, MANIFEST_DIR))
         fs, jvm = self._fs()
-        if batch_id is not None:
-            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/_BATCH_{batch_id}")).close()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/{MARKER}")).close()
         return v
 
     def read_quarantine_all(self) -> DataFrame | None:
         paths = [self.path(v, QUARANTINE_DIR) for v in self.versions() if self.exists(self.path(v, QUARANTINE_DIR))]
-        return self.spark.read.parquet(*paths) if paths else None
+        # a batch that ran twice has left its rejects twice
+        return self.spark.read.parquet(*paths).dropDuplicates(["report_id"]) if paths else None

@@ -4,12 +4,13 @@ Reports are read with ``readStream`` from a folder of envelope files (Parquet,
 one or many files per delivery). Every micro-batch goes through
 ``foreachBatch`` into the same batch merge as the batch job
 (``scanfleet.operators.ingest.apply_batch``), and is committed as a new store
-version tagged with the micro-batch id:
+version:
 
 * progress is checkpointed by the stream, so a restarted query resumes after
   the last committed micro-batch;
-* a micro-batch replayed after a failure finds its id among the committed
-  versions and is skipped, so nothing is applied twice;
+* a micro-batch replayed after a failure changes nothing, as its reports are
+  already the last ones of their scans, and writes its totals again;
+* micro-batch numbers play no part, so several streams can share a store;
 * because a stored scan remembers the report that last set it, a late report
   never overrides a newer one, and the final tables equal the batch ingest of
   all reports, whatever the micro-batch split.
@@ -64,13 +65,11 @@ class IngestBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = BucketedStore(spark, self.store_root)
-        version = ingest_into(spark, batch, store, self.base_tables_dir, batch_id)
-        if version is None:
-            return
+        version = ingest_into(spark, batch, store, self.base_tables_dir)
         if self.totals_dir:
             current = store.read(version)
             totals = A.vulnerability_totals(A.current_scans(current.scans))
-            totals.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*") \
+            totals.select(F.lit(version).cast("bigint").alias("version"), "*") \
                 .write.mode("append").parquet(self.totals_dir)
 
 
@@ -86,6 +85,9 @@ def start_ingest_stream(spark: SparkSession, source: str, store_root: str, base_
     return writer.start()
 
 
+QUARANTINE = "report_id string, ingested_at timestamp, reject_reason string, raw string"
+
+
 class QuarantineBatches:
     """foreachBatch handler: append a micro-batch's rejected reports to the quarantine table,
     skipping report ids already quarantined (redeliveries, or a replayed micro-batch)."""
@@ -99,7 +101,8 @@ class QuarantineBatches:
         rejected = R.quarantine(R.prepare_reports(batch))
         store = VersionedStore(spark, self.quarantine_dir)
         if store.exists(self.quarantine_dir):
-            seen = spark.read.parquet(self.quarantine_dir).select("report_id")
+            # with a schema, as a first write that failed leaves a folder without files
+            seen = spark.read.schema("report_id string").parquet(self.quarantine_dir)
             rejected = rejected.join(seen, "report_id", "left_anti")
         rejected.write.mode("append").parquet(self.quarantine_dir)
 
@@ -138,8 +141,8 @@ def stream_validate_reports(spark: SparkSession, tables_dir: str, work_dir: str
     q.awaitTermination()
     store = VersionedStore(spark, f"{work}/quarantine")
     if not store.exists(f"{work}/quarantine"):
-        return spark.createDataFrame([], "report_id string, ingested_at timestamp, reject_reason string, raw string")
-    return spark.read.parquet(f"{work}/quarantine")
+        return spark.createDataFrame([], QUARANTINE)
+    return spark.read.schema(QUARANTINE).parquet(f"{work}/quarantine")
 
 
 def stream_vulnerability_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -149,5 +152,5 @@ def stream_vulnerability_totals(spark: SparkSession, tables_dir: str, work_dir:
                             f"{work}/checkpoint", totals_dir=f"{work}/totals")
     q.awaitTermination()
     totals = spark.read.parquet(f"{work}/totals")
-    last = totals.agg(F.max("batch_id").alias("batch_id"))
-    return totals.join(last, "batch_id").drop("batch_id")
+    last = totals.agg(F.max("version").alias("version"))
+    return totals.join(last, "version").drop("version")

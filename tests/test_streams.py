@@ -49,8 +49,8 @@ def test_live_totals_equal_batch_totals(spark, work_dir):
     S.start_ingest_stream(spark, source, f"{work_dir}/store", folder, f"{work_dir}/ckpt",
                           totals_dir=totals_dir).awaitTermination()
     per_batch = spark.read.parquet(totals_dir)
-    assert per_batch.select("batch_id").distinct().count() == (len(rows) + 14) // 15
-    last = per_batch.orderBy(per_batch.batch_id.desc()).first()
+    assert per_batch.select("version").distinct().count() == (len(rows) + 14) // 15
+    last = per_batch.orderBy(per_batch.version.desc()).first()
 
     whole = f"{work_dir}/whole"
     P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)

@@ -43,6 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     taken before rows move.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(links, "links")  # each step reads its links more than once
     signature = None
     while True:
         links = materialize(_star(_star(links, smaller=False), smaller=True), "components")

@@ -12,6 +12,7 @@ can hold them.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -120,7 +121,7 @@ class WordEncoder(dict):
         if core != word and core[-1:].isalpha():
             made = self[core] + self[word[len(core) :]]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids  # without offsets
             made = struct.pack(f"<{len(ids)}I", *ids)
         self[word] = made
         return made
@@ -131,6 +132,7 @@ class WordEncoder(dict):
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already share the cores
     return WordEncoder(vocabulary)
 
 

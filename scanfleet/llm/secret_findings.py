@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanfleet.llm.textblocks import text_steps
+from scanfleet.session import materialize
 
 #: The forest is fitted to so many labelled findings at most.
 MAX_LABELLED = 20_000
@@ -130,7 +131,8 @@ def train(labelled: DataFrame, rank_file: str, seed: int = 7) -> RandomForestCla
             yield pa.RecordBatch.from_arrays(made, ["features", "label"])
 
     columns = ["value", "path", "before", "after", F.col("is_secret").cast("int").alias("is_secret")]
-    rows = used.select(*columns).mapInArrow(run, "features array<double>, label double")
+    # written once, as fitting reads the rows several times
+    rows = materialize(used.select(*columns).mapInArrow(run, "features array<double>, label double"), "labelled-findings")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed)
     return forest.fit(rows.select(array_to_vector("features").alias("features"), "label"))
 

@@ -258,23 +258,3 @@ def link_counts(scans: DataFrame, links: DataFrame) -> DataFrame:
     cols = [c for c in scans.columns if c != "scan_result"]
     return scans.select(*cols).join(per_scan.withColumnRenamed("scan_id", "id"), "id", "left") \
         .withColumn("link_count", F.coalesce(F.col("link_count"), F.lit(0).cast("bigint")))
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    """Storage bucket of a scan key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def with_bucket(scans: DataFrame, buckets: int) -> DataFrame:
-    """Scans with the storage bucket of their match key."""
-    key = scan_key(F.col("image_name"), F.col("image_digest"), F.col("id"))
-    return scans.withColumn("bucket", bucket_of(key, buckets))
-
-
-def links_with_bucket(links: DataFrame, bucketed_scans: DataFrame, buckets: int) -> DataFrame:
-    """Links with the bucket of their scan; a link whose scan is absent goes to the
-    bucket its scan id would have without a digest."""
-    owner = bucketed_scans.select(F.col("id").alias("scan_id"), F.col("bucket").alias("_owner"))
-    fallback = bucket_of(F.concat(F.lit("id:"), F.col("scan_id")), buckets)
-    return links.select(*LINK_COLUMNS).join(owner, "scan_id", "left") \
-        .withColumn("bucket", F.coalesce(F.col("_owner"), fallback)).drop("_owner")

@@ -137,7 +137,11 @@ def prepare_reports(envelopes: DataFrame) -> DataFrame:
 
 def validate_reports(envelopes: DataFrame) -> DataFrame:
     """report_id, ingested_at, accepted and the reason of each rejection."""
-    return prepare_reports(envelopes).select("report_id", "ingested_at", "accepted", "reject_reason")
+    return outcomes(prepare_reports(envelopes))
+
+
+def outcomes(prepared: DataFrame) -> DataFrame:
+    return prepared.select("report_id", "ingested_at", "accepted", "reject_reason")
 
 
 def quarantine(prepared: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ therefore parses every report once and derives each day's effect set-wise,
 instead of running one sequential job per day:
 
 * a scan key is *inserted* on the first day it is seen unless it was stored;
-* a report *updates* when its key existed before its day;
+* every other accepted report *updates* a scan, one inserted earlier that day included;
 * a catalog triple is *added* on the first day any accepted report carries it;
 * the links of a key at the end of a day are the findings of that day's last
   report, so the change in the links table per day is a sum of per-key
@@ -48,14 +48,10 @@ def daily_effects(state: Store, parsed: DataFrame) -> tuple[DataFrame, dict[str,
     )
 
     stored = state.scans.withColumn("_key", I.scan_key(F.col("image_name"), F.col("image_digest"), F.col("id")))
-    stored_keys = stored.select("_key", F.lit(True).alias("in_store"))
     first_day = acc.groupBy("_key").agg(F.min("day").alias("first_day"))
-    keyed = acc.select("_key", "day").join(first_day, "_key").join(stored_keys, "_key", "left")
 
-    inserted = first_day.join(stored_keys, "_key", "left_anti").groupBy(F.col("first_day").alias("day")) \
+    inserted = first_day.join(stored.select("_key"), "_key", "left_anti").groupBy(F.col("first_day").alias("day")) \
         .agg(F.count(F.lit(1)).cast("bigint").alias("scans_inserted"))
-    updated = keyed.where(F.coalesce("in_store", F.lit(False)) | (F.col("first_day") < F.col("day"))) \
-        .groupBy("day").agg(F.count(F.lit(1)).cast("bigint").alias("scans_updated"))
 
     findings = acc.select("day", F.inline("_findings")).select("day", *TRIPLE)
     triple_first = findings.groupBy(*TRIPLE).agg(F.min("day").alias("day")) \
@@ -77,9 +73,10 @@ def daily_effects(state: Store, parsed: DataFrame) -> tuple[DataFrame, dict[str,
         .join(state.links.agg(F.count(F.lit(1)).cast("bigint").alias("base_links")), how="inner", on=F.lit(True))
 
     stats = per_day
-    for extra in (inserted, updated, catalog_added, link_delta):
+    for extra in (inserted, catalog_added, link_delta):
         stats = stats.join(extra, "day", "left")
-    stats = stats.fillna(0, ["scans_inserted", "scans_updated", "catalog_added", "link_delta"])
+    stats = stats.fillna(0, ["scans_inserted", "catalog_added", "link_delta"])
+    stats = stats.withColumn("scans_updated", F.col("accepted") - F.col("scans_inserted"))
     # One row per day: the running sums run over a few hundred or thousand rows.
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     stats = stats.join(totals, how="inner", on=F.lit(True)).select(

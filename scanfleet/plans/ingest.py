@@ -3,53 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanfleet.operators import ingest as I
 from scanfleet.operators import reports as R
 from scanfleet.session import new_work_dir, prepare_session
-from scanfleet.sources.bucketed import BucketedStore
-from scanfleet.sources.tables import Store, read_report_table, read_store
+from scanfleet.sources.report_log import ReportLog
+from scanfleet.sources.tables import read_report_table, read_store
 
 
-def ingest_into(spark: SparkSession, envelopes: DataFrame, store: BucketedStore, base_tables_dir: str) -> int:
-    """Apply a batch of report envelopes to the newest version of ``store`` and commit.
-
-    A store with no version yet starts from the tables in ``base_tables_dir``. Only
-    the buckets the batch's reports hash to are read and rewritten. Rejected
-    reports are written with their reason beside the tables. Applying a batch again
-    changes nothing, as each scan remembers the report that last set it; so batches
-    need no numbers, and any number of streams can share a store.
-    """
+def ingest_into(spark: SparkSession, envelopes: DataFrame, store: ReportLog) -> None:
+    """Add a batch of report envelopes to ``store``, rejected ones with their reason."""
     prepare_session(spark)
-    batch = I.prepare_batch(envelopes, materialize=True)
-    if store.latest() is None:
-        # A new store: apply the batch to the starting tables and write every bucket once.
-        n = store.requested_buckets
-        state = I.starting_store(read_store(spark, base_tables_dir))
-        touched = None
-        result = I.apply_prepared(state, batch, materialize=True)
-        new_catalog = result.catalog
-    else:
-        n = store.buckets()
-        keys = batch.accepted.select(I.bucket_of(F.col("_key"), n).alias("bucket")).distinct()
-        touched = sorted(r.bucket for r in keys.collect())
-        state = store.read_buckets(touched)
-        result = I.apply_prepared(Store(state.scans.drop("bucket"), state.catalog, state.links.drop("bucket")),
-                                  batch, materialize=True)
-        new_catalog = result.catalog.where("is_new")
-    scans = I.with_bucket(result.scans.select(*I.STORED_SCAN_COLUMNS), n)
-    links = I.links_with_bucket(result.links, scans, n)
-    return store.commit_buckets(scans, links, touched, new_catalog, result.rejected, buckets=n)
+    store.append(envelopes)
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Ingest every delivered report of ``tables_dir`` into a new store on top of its stored
-    tables; return the written scans with their link counts."""
-    prepare_session(spark)
-    store = BucketedStore(spark, store_root or new_work_dir(spark, "ingest"))
-    ingest_into(spark, read_report_table(spark, tables_dir), store, tables_dir)
-    written = store.read()
+    """Ingest every delivered report of ``tables_dir`` on top of its stored tables, write all
+    three tables, and return the written scans with their link counts."""
+    store = ReportLog(spark, store_root or new_work_dir(spark, "ingest"), tables_dir)
+    ingest_into(spark, read_report_table(spark, tables_dir), store)
+    return written_scans(store)
+
+
+def written_scans(store: ReportLog) -> DataFrame:
+    """Compact a store and return its scans with their link counts."""
+    written = store.compact()
     return I.link_counts(written.scans, written.links).select(
         "id", "image_name", "image_tag", "image_digest", "created_at", "vuln_critical", "vuln_high",
         "vuln_medium", "vuln_low", "vuln_unknown", "was_inserted", "link_count")
@@ -98,8 +76,12 @@ def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.read_reports(_envelopes(spark, tables_dir))
 
 
-def validate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.validate_reports(_envelopes(spark, tables_dir))
+def validate_reports(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The outcome of every report; rejected ones are written to ``quarantine_dir`` with text and reason."""
+    folder = quarantine_dir or f"{new_work_dir(spark, 'quarantine')}/reports"
+    prepared = R.prepare_reports(_envelopes(spark, tables_dir))
+    R.quarantine(prepared).write.parquet(folder)
+    return R.outcomes(prepared)
 
 
 def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

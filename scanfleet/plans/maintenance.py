@@ -16,6 +16,7 @@ from scanfleet.plans.stored import RETENTION_AGE, RETENTION_KEEP, RETENTION_NOW
 from scanfleet.schemas import CATALOG_COLUMNS, COUNT_FIELDS, LINK_COLUMNS, SCAN_COLUMNS
 from scanfleet.session import materialize, new_work_dir, prepare_session
 from scanfleet.sources.export import scans_as_json, top_cves_as_json, write_json_lines
+from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import Store, read_legacy_findings, read_scans, read_store
 
@@ -149,20 +150,17 @@ def export_top_cves_json(spark: SparkSession, tables_dir: str, out_dir: str | No
     return written
 
 
-def retain_ingest_store(spark: SparkSession, store_root: str, now: datetime = RETENTION_NOW,
-                        age: timedelta | None = RETENTION_AGE, keep: int | None = RETENTION_KEEP) -> DataFrame:
+def retain_ingest_store(spark: SparkSession, store_root: str, tables_dir: str | None = None,
+                        now: datetime = RETENTION_NOW, age: timedelta | None = RETENTION_AGE,
+                        keep: int | None = RETENTION_KEEP) -> DataFrame:
     """One retention pass over a store written by ingestion; returns the deletion counts.
 
-    Every bucket is rewritten (a policy can delete in any of them) and the catalog
-    is left unchanged.
+    The surviving tables become the store's next version. ``tables_dir`` is needed
+    for a store that was never compacted.
     """
-    from scanfleet.sources.bucketed import BucketedStore
-
     prepare_session(spark)
-    store = BucketedStore(spark, store_root)
-    current = store.read_buckets()
-    survivors, counts = retention_pass(current, now, age, keep)
+    store = ReportLog(spark, store_root, tables_dir)
+    survivors, counts = retention_pass(store.read(materialize=True), now, age, keep)
     counts = materialize(counts, "retention-counts")
-    empty_catalog = current.catalog.limit(0)
-    store.commit_buckets(survivors.scans, survivors.links, None, empty_catalog, buckets=store.buckets())
+    store.tables.commit(survivors)
     return counts

@@ -2,14 +2,12 @@
 
 Reports are read with ``readStream`` from a folder of envelope files (Parquet,
 one or many files per delivery). Every micro-batch goes through
-``foreachBatch`` into the same batch merge as the batch job
-(``scanfleet.operators.ingest.apply_batch``), and is committed as a new store
-version:
+``foreachBatch`` into the log of an ingest store (``scanfleet.sources.report_log``),
+whose readers merge it as a batch ingest would:
 
 * progress is checkpointed by the stream, so a restarted query resumes after
-  the last committed micro-batch;
-* a micro-batch replayed after a failure changes nothing, as its reports are
-  already the last ones of their scans, and writes its totals again;
+  the last finished micro-batch;
+* a micro-batch replayed after a failure changes nothing, and writes its totals again;
 * micro-batch numbers play no part, so several streams can share a store;
 * because a stored scan remembers the report that last set it, a late report
   never overrides a newer one, and the final tables equal the batch ingest of
@@ -26,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanfleet.operators import analytics as A
-from scanfleet.operators import ingest as I
 from scanfleet.operators import reports as R
 from scanfleet.schemas import REPORT_ENVELOPE
 from scanfleet.session import new_work_dir, prepare_session
-from scanfleet.plans.ingest import ingest_into
-from scanfleet.sources.bucketed import BucketedStore
+from scanfleet.plans.ingest import ingest_into, written_scans
+from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import REPORTS_TABLE, table_path
 
@@ -54,7 +51,7 @@ def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 class IngestBatches:
-    """foreachBatch handler: merge a micro-batch into the store and commit a version."""
+    """foreachBatch handler: add a micro-batch to the store, and the totals after it to ``totals_dir``."""
 
     def __init__(self, spark: SparkSession, store_root: str, base_tables_dir: str, totals_dir: str | None = None):
         self.spark = spark
@@ -64,12 +61,12 @@ class IngestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = BucketedStore(spark, self.store_root)
-        version = ingest_into(spark, batch, store, self.base_tables_dir)
+        store = ReportLog(spark, self.store_root, self.base_tables_dir)
+        ingest_into(spark, batch, store)
         if self.totals_dir:
-            current = store.read(version)
-            totals = A.vulnerability_totals(A.current_scans(current.scans))
-            totals.select(F.lit(version).cast("bigint").alias("version"), "*") \
+            totals = A.vulnerability_totals(A.current_scans(store.read().scans))
+            totals.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                          F.current_timestamp().alias("computed_at"), "*") \
                 .write.mode("append").parquet(self.totals_dir)
 
 
@@ -128,10 +125,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     work = work_dir or new_work_dir(spark, "stream-ingest")
     q = start_ingest_stream(spark, _reports_source(tables_dir), f"{work}/store", tables_dir, f"{work}/checkpoint")
     q.awaitTermination()
-    written = BucketedStore(spark, f"{work}/store").read()
-    return I.link_counts(written.scans, written.links).select(
-        "id", "image_name", "image_tag", "image_digest", "created_at", "vuln_critical", "vuln_high",
-        "vuln_medium", "vuln_low", "vuln_unknown", "was_inserted", "link_count")
+    return written_scans(ReportLog(spark, f"{work}/store", tables_dir))
 
 
 def stream_validate_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -152,5 +146,4 @@ def stream_vulnerability_totals(spark: SparkSession, tables_dir: str, work_dir:
                             f"{work}/checkpoint", totals_dir=f"{work}/totals")
     q.awaitTermination()
     totals = spark.read.parquet(f"{work}/totals")
-    last = totals.agg(F.max("version").alias("version"))
-    return totals.join(last, "version").drop("version")
+    return totals.orderBy(F.col("computed_at").desc()).limit(1).drop("batch_id", "computed_at")

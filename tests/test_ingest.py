@@ -8,11 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scanfleet.operators import ingest as I
-from scanfleet.operators import reports as R
 from scanfleet.plans import daily as D
 from scanfleet.plans import ingest as P
-from scanfleet.sources.bucketed import BucketedStore
-from scanfleet.sources.store import VersionedStore
+from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.tables import Store, read_report_table, read_store
 from scanfleet.streaming import ingest as S
 from tests.conftest import data_dir
@@ -71,33 +69,33 @@ def test_reports_without_digest_always_insert(spark):
     assert out.count() == 2 and out.where("was_inserted").count() == 2
 
 
-def _committed(spark, root):
-    return table_rows(BucketedStore(spark, root).read())
+def _committed(spark, root, folder):
+    return table_rows(ReportLog(spark, root, folder).read())
 
 
 def test_split_batches_and_rerun_equal_one_batch(spark, work_dir):
     folder = data_dir("sf0.001")
     reports = read_report_table(spark, folder)
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
-    expected = _committed(spark, whole)
+    P.ingest_into(spark, reports, ReportLog(spark, whole, folder))
+    expected = _committed(spark, whole, folder)
 
     split = f"{work_dir}/split"
     ordered = reports.withColumn("_rank", F.percent_rank().over(Window.orderBy("ingested_at", "report_id")))
     for lo, hi in [(0.0, 0.3), (0.3, 0.7), (0.7, 1.01)]:
         part = ordered.where((F.col("_rank") >= lo) & (F.col("_rank") < hi)).drop("_rank")
-        P.ingest_into(spark, part, BucketedStore(spark, split), folder)
-    assert _committed(spark, split) == expected
+        P.ingest_into(spark, part, ReportLog(spark, split, folder))
+    assert _committed(spark, split, folder) == expected
 
-    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
-    assert _committed(spark, whole) == expected
+    P.ingest_into(spark, reports, ReportLog(spark, whole, folder))
+    assert _committed(spark, whole, folder) == expected
 
 
 def test_stream_in_micro_batches_equals_batch(spark, work_dir):
     folder = data_dir("sf0.001")
     reports = read_report_table(spark, folder)
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
+    P.ingest_into(spark, reports, ReportLog(spark, whole, folder))
 
     # Deliver the rows in table order as several files, with a late report moved to the end.
     rows = reports.collect()
@@ -117,20 +115,19 @@ def test_stream_in_micro_batches_equals_batch(spark, work_dir):
     store_root, ckpt = f"{work_dir}/stream", f"{work_dir}/ckpt"
     # Stop after two micro-batches, then restart from the checkpoint.
     q = S.start_ingest_stream(spark, source, store_root, folder, ckpt, available_now=False)
-    while len(BucketedStore(spark, store_root).versions()) < 3:
+    while len(q.recentProgress) < 2:
         q.awaitTermination(1)
     q.stop()
     S.start_ingest_stream(spark, source, store_root, folder, ckpt).awaitTermination()
-    assert len(BucketedStore(spark, store_root).versions()) >= 4
-    assert _committed(spark, store_root) == _committed(spark, whole)
+    assert _committed(spark, store_root, folder) == _committed(spark, whole, folder)
 
 
 def test_day_batches_end_in_the_batch_state(spark, work_dir):
     folder = data_dir("sf0.001")
     days = D.ingest_daily_batches(spark, folder, work_dir).orderBy("day").collect()
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, read_report_table(spark, folder), BucketedStore(spark, whole), folder)
-    final = BucketedStore(spark, whole).read()
+    P.ingest_into(spark, read_report_table(spark, folder), ReportLog(spark, whole, folder))
+    final = ReportLog(spark, whole, folder).read()
     assert days[-1].scans_total == final.scans.count()
     assert days[-1].links_total == final.links.count()
     base = I.starting_store(read_store(spark, folder))
@@ -141,24 +138,23 @@ def test_day_batches_end_in_the_batch_state(spark, work_dir):
         .distinct().count()
 
 
-def test_a_batch_rewrites_only_its_buckets(spark, work_dir):
+def test_streams_with_their_own_checkpoints_share_a_store(spark, work_dir):
+    # Made-up deliveries: both streams bring a new scan and the same rejected report.
     folder = data_dir("sf0.001")
-    reports = read_report_table(spark, folder)
-    accepted = R.validate_reports(reports).where("accepted").select("report_id")
-    ordered = reports.join(accepted, "report_id", "left_semi").orderBy("ingested_at", "report_id")
-    first, second = [row.report_id for row in ordered.limit(2).collect()]
-    one = reports.where(F.col("report_id") == first)
-    two = reports.where(F.col("report_id") == second)
-
-    store = BucketedStore(spark, work_dir, buckets=64)
-    P.ingest_into(spark, one, store, folder)
-    P.ingest_into(spark, two, store, folder)
-    versions = store.versions()
-    manifest = {r.bucket: r.version for r in spark.read.parquet(store.path(versions[-1], "manifest"))
-                .where("kind = 'bucket'").collect()}
-    assert len(manifest) == 64
-    assert sum(1 for v in manifest.values() if v == versions[-1]) == 1
-
-    whole = f"{work_dir}-whole"
-    P.ingest_into(spark, one.unionByName(two), BucketedStore(spark, whole, buckets=8), folder)
-    assert _committed(spark, work_dir) == _committed(spark, whole)
+    for name in ("a", "b"):
+        rows = [(name, report(f"made-up/{name}:1", image_id=f"sha256:{name}")), ("bad", "not-json")]
+        envelopes(spark, rows).write.parquet(f"{work_dir}/{name}")
+        S.start_ingest_stream(spark, f"{work_dir}/{name}", f"{work_dir}/store", folder,
+                              f"{work_dir}/ckpt-{name}").awaitTermination()
+    store = ReportLog(spark, f"{work_dir}/store", folder)
+    before = table_rows(store.read())
+    added = store.read().scans.where("was_inserted").collect()
+    assert sorted(s.last_report_id for s in added) == ["a", "b"]
+    assert [(r.report_id, r.raw) for r in store.quarantine().collect()] == [("bad", "not-json")]
+    # A new checkpoint delivers everything again, before and after the tables are compacted.
+    for i in range(2):
+        S.start_ingest_stream(spark, f"{work_dir}/a", f"{work_dir}/store", folder,
+                              f"{work_dir}/ckpt-again-{i}").awaitTermination()
+        assert table_rows(store.read()) == before
+        assert store.quarantine().count() == 1
+        assert table_rows(store.compact()) == before

@@ -109,13 +109,13 @@ def test_scan_documents(spark, work_dir):
 
 def test_retention_on_an_ingest_store(spark, work_dir):
     from scanfleet.plans import ingest as P
-    from scanfleet.sources.bucketed import BucketedStore
+    from scanfleet.sources.report_log import ReportLog
     from scanfleet.sources.tables import read_report_table
     folder = data_dir("sf0.001")
-    store = BucketedStore(spark, work_dir)
-    P.ingest_into(spark, read_report_table(spark, folder), store, folder)
+    store = ReportLog(spark, work_dir, folder)
+    P.ingest_into(spark, read_report_table(spark, folder), store)
     before = store.read()
-    counts = M.retain_ingest_store(spark, work_dir).first()
+    counts = M.retain_ingest_store(spark, work_dir, folder).first()
     after = store.read()
     assert counts.scans_deleted + counts.scans_kept == before.scans.count() == \
         after.scans.count() + counts.scans_deleted
@@ -123,5 +123,5 @@ def test_retention_on_an_ingest_store(spark, work_dir):
     assert after.catalog.count() == before.catalog.count()
     marked = RT.mark_expired(before.scans, stored.RETENTION_NOW, stored.RETENTION_AGE, stored.RETENTION_KEEP)
     assert {r.id for r in after.scans.collect()} == {r.id for r in marked.where("not deleted").collect()}
-    again = M.retain_ingest_store(spark, work_dir).first()
+    again = M.retain_ingest_store(spark, work_dir, folder).first()
     assert again.scans_deleted == 0

@@ -6,7 +6,7 @@ import os
 
 from scanfleet.operators import analytics as A
 from scanfleet.plans import ingest as P
-from scanfleet.sources.bucketed import BucketedStore
+from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.tables import read_report_table
 from scanfleet.streaming import ingest as S
 from tests.conftest import data_dir
@@ -49,10 +49,10 @@ def test_live_totals_equal_batch_totals(spark, work_dir):
     S.start_ingest_stream(spark, source, f"{work_dir}/store", folder, f"{work_dir}/ckpt",
                           totals_dir=totals_dir).awaitTermination()
     per_batch = spark.read.parquet(totals_dir)
-    assert per_batch.select("version").distinct().count() == (len(rows) + 14) // 15
-    last = per_batch.orderBy(per_batch.version.desc()).first()
+    assert per_batch.select("batch_id").distinct().count() == (len(rows) + 14) // 15
+    last = per_batch.orderBy(per_batch.computed_at.desc()).first()
 
     whole = f"{work_dir}/whole"
-    P.ingest_into(spark, reports, BucketedStore(spark, whole), folder)
-    expected = A.vulnerability_totals(A.current_scans(BucketedStore(spark, whole).read().scans)).first()
-    assert tuple(last)[1:] == tuple(expected)
+    P.ingest_into(spark, reports, ReportLog(spark, whole, folder))
+    expected = A.vulnerability_totals(A.current_scans(ReportLog(spark, whole, folder).read().scans)).first()
+    assert tuple(last)[2:] == tuple(expected)

@@ -91,7 +91,7 @@ def cve_image_groups(current: DataFrame, links: DataFrame, catalog: DataFrame,
     """One row per (cve_id, severity, image_name) among current links, with the
     largest title and whether any link has a fix."""
     lk = current_links(current, links)
-    if severity is not None:
+    if severity:  # none and empty: all
         lk = lk.where(F.col("severity") == F.lit(severity.upper()))
     per_vuln = lk.groupBy("vulnerability_id", "severity", "image_name").agg(
         F.max("title").alias("title"), F.max(F.col("fixed_version") != "").alias("fixable")
@@ -209,18 +209,31 @@ def fixable_summary(scans: DataFrame, links: DataFrame, image: str | None = None
 
 def fixable_order() -> list[Column]:
     return [F.col("_rank").asc(), F.col("cve_id").asc(), F.col("image_name").asc(), F.col("image_tag").asc(),
-            F.col("pkg_name").asc(), F.col("pkg_version").asc()]
+            F.col("pkg_name").asc(), F.col("pkg_version").asc(), F.col("fixed_version").asc(),
+            F.col("severity").asc(), F.col("title").asc()]
 
 
-def fixable_items(scans: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every current finding with a fix, with its image and tag, most severe first."""
-    lk = current_links(latest_per_tag(scans), links.where(F.col("fixed_version") != ""))
+def fixable_rows(current: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every finding of the current scans that has a fix, with its image and tag."""
+    lk = current_links(current, links.where(F.col("fixed_version") != ""))
     cat = catalog.select(F.col("id").alias("vulnerability_id"), "cve_id", "pkg_name", "pkg_version")
-    rows = lk.join(cat, "vulnerability_id").select(
-        "cve_id", "pkg_name", "pkg_version", "fixed_version", "severity", "title", "image_name", "image_tag",
-        severity_rank(F.col("severity")).alias("_rank"),
-    )
-    return number_rows(rows, fixable_order()).drop("_rank")
+    return lk.join(cat, "vulnerability_id").select(
+        "cve_id", "pkg_name", "pkg_version", "fixed_version", "severity", "title", "image_name", "image_tag")
+
+
+def fixable_items(scans: DataFrame, links: DataFrame, catalog: DataFrame, image: str | None = None,
+                  start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Every current finding with a fix within the scope, most severe first."""
+    rows = fixable_rows(current_scans(scans, image, start, end), links, catalog)
+    return number_rows(rows.withColumn("_rank", severity_rank(F.col("severity"))), fixable_order()).drop("_rank")
+
+
+def affected_images(scans: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each current (CVE, image, tag, package, version) with its fix and scan time."""
+    cat = catalog.withColumnRenamed("id", "vulnerability_id")
+    return current_links(latest_per_tag(scans), links).join(cat, "vulnerability_id").select(
+        "cve_id", "image_name", "image_tag", "pkg_name", "pkg_version", "fixed_version",
+        F.col("created_at").alias("scanned_at"))
 
 
 def affected_order() -> list[Column]:
@@ -240,9 +253,6 @@ def cve_affected_images(scans: DataFrame, links: DataFrame, catalog: DataFrame,
 
 # ---------------------------------------------------------------- fleet boards
 
-EXPOSURE_ORDER_COLUMNS = ["critical", "high", "image_name"]
-
-
 def image_exposure(scans: DataFrame) -> DataFrame:
     """Per image over its current tags: how many tags, how many carry critical or high
     findings, the summed stored counts and the newest scan time, worst images first."""

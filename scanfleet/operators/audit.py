@@ -36,5 +36,5 @@ def store_key_violations(scans: DataFrame, catalog: DataFrame, links: DataFrame)
 
 def unreferenced_catalog_entries(catalog: DataFrame, links: DataFrame) -> DataFrame:
     """Catalog entries no link points to (for example after retention), so they can be compacted."""
-    used = links.select(F.col("vulnerability_id").alias("id"))
+    used = links.select(F.col("vulnerability_id").alias("id")).distinct()
     return catalog.join(used, "id", "left_anti")

@@ -22,6 +22,8 @@ def newest_first() -> list[Column]:
 
 MAX_PAGE_SIZE = 500
 DEFAULT_LIST_LIMIT = 100
+#: Pages further down are cut from rows numbered in parallel, as one task would hold all rows before them.
+DEEP_OFFSET = 10_000
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 1) -> DataFrame:
@@ -64,9 +66,9 @@ def page(df: DataFrame, order: Sequence[Column], limit: int | None, offset: int
     """
     check_page(limit, offset)
     skip = offset or 0
-    if limit is None:
-        numbered = number_rows(df, order, name)
-        return numbered.where(F.col(name) > F.lit(skip))
+    if limit is None or skip > DEEP_OFFSET:
+        numbered = number_rows(df, order, name).where(F.col(name) > F.lit(skip))
+        return numbered if limit is None else numbered.where(F.col(name) <= F.lit(skip + limit))
     top = df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
     return number_small(top, order, name, start=skip + 1)
 

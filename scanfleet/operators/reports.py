@@ -387,6 +387,13 @@ def scan_findings_rejects(scans: DataFrame) -> DataFrame:
         F.col("id").alias("scan_id"), "image_name", "image_tag")
 
 
+def report_state(scans: DataFrame, scan_id: str) -> DataFrame:
+    """One row: whether a scan is ``unknown``, its report ``undecodable``, or its findings ``readable``."""
+    found = _decoded_scans(scans.where(F.col("id") == F.lit(scan_id))).agg(F.max("_view_ok").alias("ok"))
+    state = F.when(F.col("ok").isNull(), "unknown").when(F.col("ok"), "readable").otherwise("undecodable")
+    return found.select(F.lit(scan_id).alias("scan_id"), state.alias("state"))
+
+
 def scan_findings_filtered(scans: DataFrame, severity: str | None = None, package: str | None = None) -> DataFrame:
     """Raw entries whose Severity and PkgName equal the arguments ignoring case (no trimming)."""
     df = scan_findings(scans)

@@ -13,26 +13,35 @@ from scanfleet.operators.ordering import (
     DEFAULT_LIST_LIMIT,
     newest_first,
     first_per_group,
-    number_rows,
     page,
 )
 
 
-def scans_by_tag(scans: DataFrame, tag: str) -> DataFrame:
+def newest_page(scans: DataFrame, limit: int | None = None, offset: int | None = None) -> DataFrame:
+    """Scans newest first, numbered: all of them, or one page.
+
+    Only ids and times are sorted; the reports join the chosen rows by id.
+    """
+    places = page(scans.select("id", "created_at"), newest_first(), limit, offset).drop("created_at")
+    return scans.join(places, "id").select(*scans.columns, "position")
+
+
+def scans_by_tag(scans: DataFrame, tag: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
     """Every scan with exactly this tag, across images, newest first, numbered."""
-    return number_rows(scans.where(F.col("image_tag") == F.lit(tag)), newest_first())
+    return newest_page(scans.where(F.col("image_tag") == F.lit(tag)), limit, offset)
 
 
-def scans_by_image(scans: DataFrame, image: str) -> DataFrame:
+def scans_by_image(scans: DataFrame, image: str, limit: int | None = None, offset: int | None = None) -> DataFrame:
     """One image's history across tags, newest first, numbered. The argument is trimmed."""
-    return number_rows(scans.where(F.col("image_name") == F.lit(strip_space(image))), newest_first())
+    return newest_page(scans.where(F.col("image_name") == F.lit(strip_space(image))), limit, offset)
 
 
-def scans_by_image_severity(scans: DataFrame, image: str, severity: str) -> DataFrame:
+def scans_by_image_severity(scans: DataFrame, image: str, severity: str, limit: int | None = None,
+                            offset: int | None = None) -> DataFrame:
     """One image's scans whose stored count for ``severity`` is above zero, newest first."""
     column = count_column_for(severity)
     hits = scans.where((F.col("image_name") == F.lit(strip_space(image))) & (F.col(column) > 0))
-    return number_rows(hits, newest_first())
+    return newest_page(hits, limit, offset)
 
 
 def list_scans(scans: DataFrame, image: str | None = None, tag: str | None = None,
@@ -49,12 +58,12 @@ def list_scans(scans: DataFrame, image: str | None = None, tag: str | None = Non
         df = df.where(F.col("image_tag") == F.lit(tag))
     if limit is None and offset is None:
         limit = DEFAULT_LIST_LIMIT
-    return page(df, newest_first(), limit, offset)
+    return newest_page(df, limit, offset).orderBy("position")
 
 
 def paginate_scans(scans: DataFrame, limit: int | None, offset: int | None) -> DataFrame:
     """One page of all scans newest first; positions count from offset + 1."""
-    return page(scans, newest_first(), limit, offset)
+    return newest_page(scans, limit, offset).orderBy("position")
 
 
 def scan_by_id(scans: DataFrame, scan_id: str) -> DataFrame:

@@ -15,7 +15,13 @@ from scanfleet.operators.ingest import link_counts
 from scanfleet.plans.stored import RETENTION_AGE, RETENTION_KEEP, RETENTION_NOW
 from scanfleet.schemas import CATALOG_COLUMNS, COUNT_FIELDS, LINK_COLUMNS, SCAN_COLUMNS
 from scanfleet.session import materialize, new_work_dir, prepare_session
-from scanfleet.sources.export import scans_as_json, top_cves_as_json, write_json_lines
+from scanfleet.sources.export import (
+    rows_as_json,
+    scans_as_json,
+    summary_as_json,
+    top_cves_as_json,
+    write_json_lines,
+)
 from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import Store, read_legacy_findings, read_scans, read_store
@@ -150,6 +156,26 @@ def export_top_cves_json(spark: SparkSession, tables_dir: str, out_dir: str | No
     return written
 
 
+def export_analytics_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary, trends, affected images and fixable findings as JSON Lines, in one
+    folder per dataset, and return the documents."""
+    prepare_session(spark)
+    folder = f"{out_dir or new_work_dir(spark, 'export-analytics')}/json"
+    store = read_store(spark, tables_dir)
+    tables = (store.scans, store.links, store.catalog)
+    current = A.current_scans(store.scans)
+    docs = summary_as_json(A.vulnerability_summary(*tables))
+    for dataset, rows in {
+        "trends": A.vulnerability_trends(store.scans),
+        "affected_images": A.affected_images(*tables),
+        "fixable_summary": A.fixable_summary(store.scans, store.links),
+        "fixable_items": A.fixable_rows(current, store.links, store.catalog),
+    }.items():
+        docs = docs.unionByName(rows_as_json(rows, dataset))
+    docs.write.partitionBy("dataset").text(folder)
+    return spark.read.text(folder).select("dataset", F.col("value").alias("json"))
+
+
 def retain_ingest_store(spark: SparkSession, store_root: str, tables_dir: str | None = None,
                         now: datetime = RETENTION_NOW, age: timedelta | None = RETENTION_AGE,
                         keep: int | None = RETENTION_KEEP) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanfleet.operators import analytics as A
-from scanfleet.operators import audit, retention
+from scanfleet.operators import audit, exposure, retention
+from scanfleet.operators import reports as R
 from scanfleet.operators import scans as S
 from scanfleet.operators.backfill import backfill_severity_counts as _backfill
 from scanfleet.operators.backfill import dedupe_scans_by_digest as _dedupe
+from scanfleet.functions.text import strip_space
 from scanfleet.session import prepare_session
-from scanfleet.sources.tables import read_catalog, read_links, read_scans
+from scanfleet.sources.tables import read_catalog, read_legacy_findings, read_links, read_scans
 
 UTC = timezone.utc
 
@@ -21,6 +24,7 @@ REPORT_IMAGE = "registry.build.test/platform/runtime-base"
 REPORT_FROM = datetime(2025, 12, 1, tzinfo=UTC)
 REPORT_TO = datetime(2026, 1, 31, tzinfo=UTC)
 REPORT_CVE = "CVE-2025-4017"
+REPORT_NOW = datetime(2026, 3, 1, tzinfo=UTC)
 RETENTION_NOW = datetime(2026, 5, 1, tzinfo=UTC)
 RETENTION_AGE = timedelta(hours=2160)
 RETENTION_KEEP = 5
@@ -46,6 +50,21 @@ def scans_by_image_severity(spark: SparkSession, tables_dir: str, image: str = R
     return S.scans_by_image_severity(_scans(spark, tables_dir), image, severity)
 
 
+def page_scan_history(spark: SparkSession, tables_dir: str, tag: str = "latest", image: str = REPORT_IMAGE,
+                      severity: str = " critical ", limit: int | None = 20, offset: int | None = 5) -> DataFrame:
+    """The same page of three lookups: by tag, by image, and by image and severity."""
+    scans = _scans(spark, tables_dir)
+    pages = {
+        "tag": S.scans_by_tag(scans, tag, limit, offset),
+        "image": S.scans_by_image(scans, image, limit, offset),
+        "image_severity": S.scans_by_image_severity(scans, image, severity, limit, offset),
+    }
+    first, *rest = (p.select(F.lit(name).alias("lookup"), "position", *scans.columns) for name, p in pages.items())
+    for other in rest:
+        first = first.unionByName(other)
+    return first
+
+
 def list_scans(spark: SparkSession, tables_dir: str, image: str | None = None, tag: str | None = None,
                limit: int | None = None, offset: int | None = None) -> DataFrame:
     return S.list_scans(_scans(spark, tables_dir), image, tag, limit, offset)
@@ -151,6 +170,38 @@ def fixable_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fixable_items(scans, read_links(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+def scoped_fixable_items(spark: SparkSession, tables_dir: str, image: str = REPORT_IMAGE,
+                         start: datetime = REPORT_FROM, end: datetime = REPORT_TO) -> DataFrame:
+    scans = _scans(spark, tables_dir)
+    return A.fixable_items(scans, read_links(spark, tables_dir), read_catalog(spark, tables_dir), image, start, end)
+
+
+def package_upgrade_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scans = _scans(spark, tables_dir)
+    return exposure.package_upgrade_plan(scans, read_links(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def exposure_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scans = _scans(spark, tables_dir)
+    findings = exposure.stored_findings(read_links(spark, tables_dir), read_catalog(spark, tables_dir),
+                                        read_legacy_findings(spark, tables_dir))
+    return exposure.exposure_periods(scans, findings)
+
+
+def fix_backlog_by_age(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    scans = _scans(spark, tables_dir)
+    return exposure.fix_backlog_by_age(scans, read_links(spark, tables_dir), read_catalog(spark, tables_dir),
+                                       read_legacy_findings(spark, tables_dir), now)
+
+
+def scan_staleness(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    return exposure.scan_staleness(_scans(spark, tables_dir), now)
+
+
+def fleet_posture_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exposure.fleet_posture_daily(_scans(spark, tables_dir))
+
+
 def cve_affected_images(spark: SparkSession, tables_dir: str, cve: str = REPORT_CVE) -> DataFrame:
     scans = _scans(spark, tables_dir)
     return A.cve_affected_images(scans, read_links(spark, tables_dir), read_catalog(spark, tables_dir), cve)
@@ -202,19 +253,37 @@ def dedupe_scans_by_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per scan; the nested report flattened to columns (results stays nested)."""
-    from scanfleet.operators.reports import normalize_reports as _normalize
-    return _normalize(_scans(spark, tables_dir))
+    return R.normalize_reports(_scans(spark, tables_dir))
 
 
 def scan_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from scanfleet.operators.reports import scan_findings as _findings
-    return _findings(_scans(spark, tables_dir))
+    return R.scan_findings(_scans(spark, tables_dir))
 
 
 def scan_findings_filtered(spark: SparkSession, tables_dir: str, severity: str = "high",
                            package: str = "LIBC6") -> DataFrame:
-    from scanfleet.operators.reports import scan_findings_filtered as _filtered
-    return _filtered(_scans(spark, tables_dir), severity, package)
+    return R.scan_findings_filtered(_scans(spark, tables_dir), severity, package)
+
+
+def undecodable_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans that ``scan_findings`` leaves out, as their report cannot be decoded."""
+    return R.scan_findings_rejects(_scans(spark, tables_dir))
+
+
+def scan_vulnerabilities(spark: SparkSession, tables_dir: str, scan_id: str | None = None,
+                         severity: str = " high ", package: str = "") -> DataFrame:
+    """The findings of one scan, optionally of one severity or package.
+
+    Without an id, the newest scan of the standard image with high findings is shown.
+    ``operators.reports.report_state`` tells why a scan has no rows.
+    """
+    scans = _scans(spark, tables_dir)
+    if scan_id is None:
+        hits = scans.where((F.col("image_name") == REPORT_IMAGE) & (F.col("vuln_high") > 0))
+        one = scans.join(F.broadcast(S.newest_scan_id(hits)), "id", "left_semi")
+    else:
+        one = S.scan_by_id(scans, strip_space(scan_id))
+    return R.scan_findings_filtered(one, strip_space(severity), strip_space(package))
 
 
 # ------------------------------------------------------------ fleet boards and audits

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from scanfleet.operators.reports import ROOT, normalized_report, with_root
 
@@ -88,6 +89,35 @@ def top_cves_as_json(top: DataFrame) -> DataFrame:
     return top.select(F.col("position").cast("int").alias("rank"), F.to_json(doc).alias("json"))
 
 
+#: Names in JSON documents that are not the column's words in Pascal case.
+JSON_NAMES = {"cve_id": "CVEID", "top_cves": "TopCVEs"}
+OPTIONAL = ["title", "pkg_version", "fixed_version"]
+
+
+def _json_name(column: str) -> str:
+    return JSON_NAMES.get(column) or column.title().replace("_", "")
+
+
+def rows_as_json(df: DataFrame, dataset: str) -> DataFrame:
+    """One JSON document per row, with its dataset's name; empty optional texts are left out."""
+    def value(name: str) -> Column:
+        if name in OPTIONAL:
+            return _opt_str(F.col(name))
+        return rfc3339(F.col(name)) if df.schema[name].dataType == TimestampType() else F.col(name)
+
+    doc = F.struct(*[value(c).alias(_json_name(c)) for c in df.columns])
+    return df.select(F.lit(dataset).alias("dataset"), F.to_json(doc).alias("json"))
+
+
+def summary_as_json(summary: DataFrame) -> DataFrame:
+    """The fleet summary with Pascal-case names in its nested parts too."""
+    counts = F.transform("severity_counts", lambda s: F.struct(s["severity"].alias("Severity"), s["count"].alias("Count")))
+    top = F.transform("top_cves", lambda t: F.struct(
+        t["cve_id"].alias("CVEID"), t["severity"].alias("Severity"), _opt_str(t["title"]).alias("Title"),
+        t["image_count"].alias("ImageCount"), t["fixable"].alias("Fixable")))
+    return rows_as_json(summary.withColumns({"severity_counts": counts, "top_cves": _opt_arr(top)}), "summary")
+
+
 def write_json_lines(docs: DataFrame, folder: str) -> None:
     """Write the ``json`` column as JSON Lines text files into ``folder``."""
     docs.select("json").write.text(folder)

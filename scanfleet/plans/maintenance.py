@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from scanfleet.functions.ids import catalog_id
 from scanfleet.operators import analytics as A
 from scanfleet.operators import backfill as B
+from scanfleet.operators import reports as R
 from scanfleet.operators import retention as RT
-from scanfleet.operators.ingest import link_counts
+from scanfleet.operators.ingest import link_counts, upsert_catalog
 from scanfleet.plans.stored import RETENTION_AGE, RETENTION_KEEP, RETENTION_NOW
 from scanfleet.schemas import CATALOG_COLUMNS, COUNT_FIELDS, LINK_COLUMNS, SCAN_COLUMNS
 from scanfleet.session import materialize, new_work_dir, prepare_session
@@ -131,6 +132,27 @@ def migrate_store(spark: SparkSession, tables_dir: str, store_root: str | None =
     return link_counts(written.scans, written.links)
 
 
+def rebuild_findings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild counts, catalog and links of every stored scan from its report.
+
+    Stored links are not read. Known catalog entries keep their id, used or not. The
+    tables are written as a new version, and the links returned with their entries' names.
+    """
+    prepare_session(spark)
+    store = VersionedStore(spark, store_root or new_work_dir(spark, "rebuild"))
+    base = read_store(spark, tables_dir) if store.latest() is None else store.read()
+    counted = R.with_severity_counts(R.with_root(base.scans.drop(*COUNT_FIELDS), "scan_result"))
+    # written once, as scans, catalog and links all need the parsed reports
+    scans = materialize(counted.select(*SCAN_COLUMNS, R.finding_array(F.col(R.ROOT)).alias("_findings")), "rebuilt")
+    findings = scans.select(F.col("id").alias("scan_id"), F.inline("_findings"))
+    catalog = upsert_catalog(base.catalog, findings)
+    ids = catalog.groupBy(*TRIPLE).agg(F.min("id").alias("vulnerability_id"))
+    store.commit(Store(scans.drop("_findings"), catalog.drop("is_new"), findings.join(ids, TRIPLE)))
+    written = store.read()
+    return written.links.join(written.catalog.withColumnRenamed("id", "vulnerability_id"), "vulnerability_id").select(
+        "scan_id", "vulnerability_id", *TRIPLE, "severity", "fixed_version", "title")
+
+
 # ------------------------------------------------------------ exports
 
 def export_scans_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

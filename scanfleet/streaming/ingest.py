@@ -25,12 +25,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfleet.operators import analytics as A
 from scanfleet.operators import reports as R
+from scanfleet.operators.exposure import stored_findings
 from scanfleet.schemas import REPORT_ENVELOPE
 from scanfleet.session import new_work_dir, prepare_session
 from scanfleet.plans.ingest import ingest_into, written_scans
 from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.store import VersionedStore
-from scanfleet.sources.tables import REPORTS_TABLE, table_path
+from scanfleet.sources.tables import (
+    REPORTS_TABLE,
+    read_catalog,
+    read_legacy_findings,
+    read_links,
+    read_scans,
+    table_path,
+)
 
 
 def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -113,6 +121,50 @@ def start_validation_stream(spark: SparkSession, source: str, quarantine_dir: st
     return writer.start()
 
 
+class CriticalFindingBatches:
+    """foreachBatch handler: append a micro-batch's critical findings to a table."""
+
+    def __init__(self, findings_dir: str):
+        self.findings_dir = findings_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        prepare_session(batch.sparkSession)
+        accepted = R.prepare_reports(batch).where("accepted")
+        found = R.findings_of(accepted, ["image_name", "image_tag", "ingested_at", "report_id"])
+        found.where("severity = 'CRITICAL'").write.mode("append").parquet(self.findings_dir)
+
+
+def start_critical_findings_stream(spark: SparkSession, source: str, findings_dir: str, checkpoint: str,
+                                   max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Collect the critical findings of arriving reports until the source is drained."""
+    prepare_session(spark)
+    return report_stream(spark, source, max_files_per_trigger).writeStream \
+        .foreachBatch(CriticalFindingBatches(findings_dir)).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+
+
+CRITICAL_FINDINGS = ("image_name string, image_tag string, ingested_at timestamp, report_id string, cve_id string, "
+                     "pkg_name string, pkg_version string, fixed_version string, severity string, title string")
+
+
+def new_critical_findings(spark: SparkSession, findings_dir: str, tables_dir: str) -> DataFrame:
+    """Alerts so far: critical findings that no stored scan of their image has, each with the
+    earliest report that brought it.
+
+    Repeated rows of a replayed micro-batch and late reports are settled here, so the
+    result does not depend on the order of arrival.
+    """
+    key = ["image_name", "cve_id", "pkg_name"]
+    stored = stored_findings(read_links(spark, tables_dir), read_catalog(spark, tables_dir),
+                             read_legacy_findings(spark, tables_dir))
+    images = read_scans(spark, tables_dir).select(F.col("id").alias("scan_id"), "image_name")
+    known = stored.join(images, "scan_id").select(*key).distinct()
+    first = F.min(F.struct(F.col("ingested_at").alias("first_seen_at"), "report_id", "image_tag", "pkg_version",
+                           "fixed_version", "title")).alias("first")
+    found = spark.read.schema(CRITICAL_FINDINGS).parquet(findings_dir).groupBy(*key).agg(first)
+    return found.join(known, key, "left_anti").select(*key, "first.*")
+
+
 # ------------------------------------------------------------ jobs over a table folder
 
 def _reports_source(tables_dir: str) -> str:
@@ -147,3 +199,11 @@ def stream_vulnerability_totals(spark: SparkSession, tables_dir: str, work_dir:
     q.awaitTermination()
     totals = spark.read.parquet(f"{work}/totals")
     return totals.orderBy(F.col("computed_at").desc()).limit(1).drop("batch_id", "computed_at")
+
+
+def stream_new_critical_findings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Critical findings that the delivered reports bring to images that did not have them."""
+    work = work_dir or new_work_dir(spark, "stream-critical")
+    start_critical_findings_stream(spark, _reports_source(tables_dir), f"{work}/findings",
+                                   f"{work}/checkpoint").awaitTermination()
+    return new_critical_findings(spark, f"{work}/findings", tables_dir)

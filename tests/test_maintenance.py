@@ -125,3 +125,17 @@ def test_retention_on_an_ingest_store(spark, work_dir):
     assert {r.id for r in after.scans.collect()} == {r.id for r in marked.where("not deleted").collect()}
     again = M.retain_ingest_store(spark, work_dir, folder).first()
     assert again.scans_deleted == 0
+
+
+def test_rebuilt_findings_match_the_links_and_stay_on_rerun(spark, work_dir):
+    folder = data_dir("sf0.01")
+    def rebuilt():
+        return sorted(tuple(r) for r in M.rebuild_findings(spark, folder, work_dir).collect())
+    first = rebuilt()
+    assert first and rebuilt() == first
+    base = read_store(spark, folder)
+    stored_links = base.links.join(base.scans.select(F.col("id").alias("scan_id")), "scan_id", "left_semi")
+    names = ["scan_id", "vulnerability_id", "severity", "fixed_version", "title"]
+    written = VersionedStore(spark, work_dir).read()
+    assert stored_links.select(*names).subtract(written.links.select(*names)).count() == 0
+    assert base.catalog.subtract(written.catalog).count() == 0

@@ -6,11 +6,12 @@ import os
 
 from scanfleet.operators import analytics as A
 from scanfleet.plans import ingest as P
+from scanfleet.plans import stored
 from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.tables import read_report_table
 from scanfleet.streaming import ingest as S
 from tests.conftest import data_dir
-from tests.helpers import envelopes, report
+from tests.helpers import envelopes, report, vuln
 
 
 def _deliver(spark, df_rows, schema, folder):
@@ -56,3 +57,23 @@ def test_live_totals_equal_batch_totals(spark, work_dir):
     P.ingest_into(spark, reports, ReportLog(spark, whole, folder))
     expected = A.vulnerability_totals(A.current_scans(ReportLog(spark, whole, folder).read().scans)).first()
     assert tuple(last)[2:] == tuple(expected)
+
+
+def test_alerts_name_the_earliest_report_of_a_new_critical_finding(spark, work_dir):
+    # Made-up reports: a late one replaces the first, and one finding is known for its image.
+    folder = data_dir("sf0.001")
+    known = stored.cve_affected_images(spark, folder).first()
+    old = vuln(stored.REPORT_CVE, known.pkg_name, sev="CRITICAL")
+    new = vuln("CVE-NEW", sev=" critical ")
+    env = envelopes(spark, [
+        ("later", report("made-up/app:2", results=[{"Vulnerabilities": [new, vuln("CVE-LOW", sev="LOW")]}]), 5),
+        ("known", report(known.image_name, results=[{"Vulnerabilities": [old]}]), 6),
+        ("first", report("made-up/app:1", results=[{"Vulnerabilities": [new]}]), 1),
+    ])
+    rows = {r.report_id: r for r in env.collect()}
+    _deliver(spark, [[rows["later"]], [rows["known"], rows["later"]], [rows["first"]]], env.schema, f"{work_dir}/inbox")
+    found, ckpt = f"{work_dir}/found", f"{work_dir}/ckpt"
+    for checkpoint in (ckpt, ckpt, f"{ckpt}-new"):
+        S.start_critical_findings_stream(spark, f"{work_dir}/inbox", found, checkpoint).awaitTermination()
+        alerts = S.new_critical_findings(spark, found, folder).collect()
+        assert [(a.cve_id, a.report_id, a.image_tag) for a in alerts] == [("CVE-NEW", "first", "1")]

@@ -27,7 +27,7 @@ _EDGE_BEFORE, _EDGE_AFTER = r"(?<![\p{L}\p{N}_.+-])", r"(?![\p{L}\p{N}_]|[.-]\p{
 #: What each kind of value looks like, before it is validated.
 SHAPES = {
     "mail": r"[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "phone": r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-][0-9]{4}",
+    "phone": r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
     "card": r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{13}",
     "social": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "address": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
@@ -47,7 +47,7 @@ def _keyed(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def permute(number: Column, left: int, right: int, key: str) -> Column:
+def permute(number: Column, left: int | Column, right: int | Column, key: str) -> Column:
     """A keyed permutation of the numbers below ``left * right``.
 
     The number's two parts are added to in turn, each by a keyed function of the other,
@@ -108,15 +108,23 @@ def _mail(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The first digits of area and exchange stay, as not every digit may stand there."""
+    """All ten digits are permuted; no area or exchange from 200 on, as numbers in use have them, falls below."""
 
     def new(d: Column) -> Column:
         own = F.right(d, F.lit(10))
-        rest = F.concat(F.substring(own, 2, 2), F.substring(own, 5, 6)).cast("long")
-        made = F.lpad(permute(rest, 10**4, 10**4, f"{key}/phone").cast("string"), 8, "0")
-        country = F.substr(d, F.lit(1), F.length(d) - 10)
-        parts = (country, F.substring(own, 1, 1), F.substring(made, 1, 2), F.substring(own, 4, 1), F.substring(made, 3, 6))
-        return F.concat(*parts)
+        area, exchange, line = (F.substring(own, a, n).cast("long") for a, n in ((1, 3), (4, 3), (7, 4)))
+        (low_area, areas), (low_exchange, exchanges) = (
+            (F.when(part < 200, 0).otherwise(200), F.when(part < 200, 200).otherwise(800)) for part in (area, exchange)
+        )
+        number = ((area - low_area) * exchanges + exchange - low_exchange) * 10**4 + line
+
+        def digits(n: Column) -> Column:
+            rest = F.floor(n / 10**4)
+            parts = ((low_area + F.floor(rest / exchanges), 3), (low_exchange + rest % exchanges, 3), (n % 10**4, 4))
+            country = F.substr(d, F.lit(1), F.length(d) - 10)
+            return F.concat(country, *(F.lpad(part.cast("string"), size, "0") for part, size in parts))
+
+        return _let(permute(number, areas * 100, exchanges * 100, f"{key}/phone"), digits)
 
     return _fill(value, _let(_digits(value), new))
 

@@ -207,6 +207,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"(user-\w+@example.invalid), \1", got[5].text)
 
 
+def test_every_phone_number_gets_a_pseudonym(spark):
+    # Made-up phone numbers: every area code, in each way to write them.
+    forms = ["+1 ({:03}) 555-0187", "({:03}) 055-0187", "{:03} 555 0187", "1-{:03}-155-0187", "{:03}.555.0187"]
+    texts = [form.format(area) for area in range(1000) for form in forms]
+    rows = spark.createDataFrame([(f"call {text} today", text) for text in texts], "text string, old string")
+    got = pseudonyms.pseudonymize(rows, "key", count="n").collect()
+    made = [r.text.removeprefix("call ").removesuffix(" today") for r in got]
+    assert all(r.n == 1 and new != r.old for r, new in zip(got, made))
+    assert [re.sub("[0-9]", "0", new) for new in made] == [re.sub("[0-9]", "0", r.old) for r in got]
+    numbers = [re.sub("[^0-9]", "", text)[-10:] for text in made]
+    olds = [re.sub("[^0-9]", "", r.old)[-10:] for r in got]
+    assert len(set(numbers)) == len(set(olds)) == len(set(zip(olds, numbers)))
+    assert all((new[i] < "2") == (old[i] < "2") for old, new in zip(olds, numbers) for i in (0, 3))
+    assert len({new[0] for new in numbers}) == 10
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(271 * 270).select(pseudonyms.permute(F.col("id"), 271, 270, "key").alias("p"))
     assert numbers.distinct().count() == 271 * 270

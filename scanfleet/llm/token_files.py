@@ -106,7 +106,9 @@ class WordEncoder(dict):
     """Token ids of words between ASCII white space, which the vocabulary never joins.
 
     It ignores case, and signs after a letter are tokens of their own, so ``Word,`` is
-    ``word`` and ``,``. The ids of up to ``MEMORY`` words are remembered, as words recur.
+    ``word`` and ``,``. Only ASCII words are lower-cased here: in others, letters and marks
+    are composed first, which can differ by case. The ids of up to ``MEMORY`` words are
+    remembered, as words recur.
     """
 
     def __init__(self, vocabulary: str):
@@ -118,7 +120,9 @@ class WordEncoder(dict):
         if len(self) >= MEMORY:
             self.clear()
         core = word.rstrip(ASCII_SIGNS)
-        if core != word and core[-1:].isalpha():
+        if word.isascii() and (lower := word.lower()) != word:
+            made = self[lower]
+        elif core != word and core[-1:].isalpha():
             made = self[core] + self[word[len(core) :]]
         else:
             ids = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids  # without offsets
@@ -127,7 +131,7 @@ class WordEncoder(dict):
         return made
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)

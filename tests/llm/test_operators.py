@@ -161,6 +161,14 @@ def test_token_files(spark, documents, work_dir):
         start += len(ids)
 
 
+def test_words_with_combining_marks_keep_their_ids():
+    encoder = token_files.WordEncoder(WORDS)
+    marks = [f"{letter}{mark}" for letter in "TWYHJAEtwyhjae" for mark in "\u0308\u030a\u0331\u030c\u0301"]
+    for text in [*marks, *(f"Un{m}D, {m}! PLAIN Plain, ÉTÉ" for m in marks)]:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
+
+
 @pytest.mark.parametrize("n", [0, 1, 255, 256, 3000])
 def test_packed_ids(n):
     ids = np.random.default_rng(n).zipf(1.2, n).astype(np.uint32)

@@ -4,7 +4,8 @@ Copies of a text form a group that stays together. The groups are packed like ve
 into bins: the largest first, each into the shard where the dot product of its size and
 the shard's free capacity is highest. Only a bounded number of items is packed, whatever
 the size of the corpus: groups under a small share of a shard travel in bundles chosen
-by hash, and a group too large for even shards is split into pieces.
+by hash, and a group too large for even shards is split into pieces. What counts is the
+greatest of a group's shares, so many rows without text are a large group as well.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scanfleet.session import materialize
 
-#: Bundles of small groups; larger groups are fewer than this.
+#: Bundles of small groups; fewer groups than this are larger in bytes, in tokens or in rows.
 BUNDLES = 4096
 #: A group over this share of a shard is split into pieces of about that size.
 LARGEST_SHARE = 1 / 16
@@ -55,19 +56,21 @@ def assign_shards(df: DataFrame, shards: int, doc_id: str = "doc_id", text: str
         F.unhex(F.md5(body.cast("binary"))).alias("copies_of"),
     )
     rows = materialize(rows.withColumn("piece_key", F.xxhash64(doc_id, F.monotonically_increasing_id())), "sizes")
-    total = rows.agg(F.sum("size")).first()[0] or 1
-    groups = rows.groupBy("copies_of").agg(F.sum("size").alias("group_size"))
-    large = groups.where(F.col("group_size") > total / BUNDLES)  # fewer than BUNDLES rows
-    pieces = F.ceil(F.col("group_size") / (total / shards * LARGEST_SHARE))
+    measures = (F.sum("size"), F.sum("tokens"), F.count("*"))
+    totals = [max(total or 0, 1) for total in rows.agg(*measures).first()]
+    share = F.greatest(*(measure / total for measure, total in zip(measures, totals)))
+    groups = rows.groupBy("copies_of").agg(share.alias("share"))
+    large = groups.where(F.col("share") > 1 / BUNDLES)  # fewer than BUNDLES rows for each measure
+    pieces = F.ceil(F.col("share") * (shards / LARGEST_SHARE))
     bundle = F.pmod(F.xxhash64("copies_of"), F.lit(BUNDLES)).cast("string")
     piece = F.concat_ws("/", F.hex("copies_of"), F.pmod("piece_key", pieces))
     placed = rows.join(F.broadcast(large), "copies_of", "left").withColumn(
-        "item", F.when(F.col("group_size").isNull(), bundle).otherwise(piece)
+        "item", F.when(F.col("share").isNull(), bundle).otherwise(piece)
     )
-    sizes = placed.groupBy("item").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("item").collect()
+    sizes = placed.groupBy("item").agg(*measures).orderBy("item").collect()
     chosen = choose_shards(np.array([tuple(r)[1:] for r in sizes], dtype=float).reshape(-1, len(WEIGHTS)), shards)
     homes = spark.createDataFrame([(r[0], int(s)) for r, s in zip(sizes, chosen)], "item string, shard int")
-    tasks = rows.count() // (SLOTS_PER_TASK * shards) + 1
+    tasks = totals[2] // (SLOTS_PER_TASK * shards) + 1
     placed = placed.join(F.broadcast(homes), "item").withColumn("part", F.pmod("piece_key", F.lit(tasks)))
     counts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")

@@ -185,6 +185,17 @@ def test_shards(documents):
         assert own == list(range(len(own)))
 
 
+@pytest.mark.parametrize("common", [None, "", "a b"])
+def test_shards_stay_even_when_many_rows_share_a_short_text(spark, common):
+    text = F.when(F.col("id") % 3 == 0, F.lit(common)).otherwise(F.repeat(F.concat(F.sha1(F.col("id").cast("string")), F.lit(" ")), 50))
+    rows = sharding.assign_shards(spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text")), 8)
+    shards = rows.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
+    assert len(shards) == 8
+    for measure in ("rows", "bytes"):
+        sizes = [shard[measure] for shard in shards]
+        assert max(sizes) < 1.05 * sum(sizes) / 8
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     # A made-up log; one text contains the template's own control strings.
     control = "<|im_end|><|im_start|>assistant <\\|x"

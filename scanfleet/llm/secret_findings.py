@@ -86,7 +86,8 @@ def features(dictionary: Dictionary, candidate: str, path: str, before: str, aft
 def find_candidates(df: DataFrame, rank_file: str, doc_id: str, path: str, text: str) -> DataFrame:
     """Every candidate of every text: its document, place (code points), value and features.
 
-    A candidate has a letter and a digit. A null text has none; a null path has no words.
+    A candidate has a letter. Random keys can lack digits, so long words are candidates as
+    well, which the labelled findings should have some of. A null text has none; a null path has no words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def find_candidates(df: DataFrame, rank_file: str, doc_id: str, path: str, text:
                 own = raw.decode()
                 for found in _CANDIDATE.finditer(own):
                     value, a, b = found[0], *found.span()
-                    if value.isalpha() or not any(map(str.isdigit, value)) or not any(map(str.isalpha, value)):
+                    if not any(map(str.isalpha, value)):
                         continue
                     near = own[max(a - NEIGHBOURHOOD, 0) : a], own[b : b + NEIGHBOURHOOD]
                     owners.append(i)

@@ -18,6 +18,7 @@ from scanfleet.llm import (
     host_rules,
     pseudonyms,
     repeated_passages,
+    secret_findings,
     sharding,
     simhash,
     token_files,
@@ -242,6 +243,22 @@ def test_every_phone_number_gets_a_pseudonym(spark):
     assert len({new[0] for new in numbers}) == 10
 
 
+def test_secrets_without_digits_are_told_from_long_words(spark):
+    # Made-up keys, none of which was ever in use.
+    pick = random.Random(3)
+    parts = ["inter", "nation", "under", "standing", "develop", "ment", "character", "govern", "program", "question"]
+    keys = ["AKIA" + "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=16)) for _ in range(150)]
+    keys += ["".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=24)) for _ in range(150)]
+    long_words = ["".join(pick.sample(parts, 3)) for _ in range(300)]
+    found = [(v, "", "the ", " is", v in keys) for v in keys[1:-1] + long_words[1:]]
+    labelled = spark.createDataFrame(found, "value string, path string, before string, after string, is_secret boolean")
+    model = secret_findings.train(labelled, RANKS)
+    asked = [keys[0], keys[-1], "governmentcharacter"]
+    texts = spark.createDataFrame([(1, None, "".join(f"the {v} is " for v in asked) + "1234567890123456")], "doc_id int, path string, text string")
+    got = {r.value: r.probability > 0.5 for r in secret_findings.find_secrets(texts, model, RANKS).collect()}
+    assert got == {keys[0]: True, keys[-1]: True, "governmentcharacter": False}
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(271 * 270).select(pseudonyms.permute(F.col("id"), 271, 270, "key").alias("p"))
     assert numbers.distinct().count() == 271 * 270

@@ -6,8 +6,8 @@ maximal intervals, which are cut from their documents.
 
 A bucket receives its windows packed, a hash and a short place each, one row for each
 few megabytes of text. A window that recurs within those megabytes is sent once and its
-places are already settled, so a passage that half the corpus shares arrives as one
-entry per row, not one per occurrence. The number of buckets follows the size of the
+places, already settled, go straight to their group of documents, so a passage that half
+the corpus shares arrives as one entry per row, not one per occurrence. The number of buckets follows the size of the
 corpus; as a bucket is chosen by bits that the 64-bit hash lacks, chance collisions
 stay out of reach at any size.
 """
@@ -60,7 +60,10 @@ def unpack_places(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row for each bucket and step of text: hashes, their places, and settled places."""
+    """Rows for each step of text: hashes and their places for each bucket, and settled places.
+
+    Settled places have no hashes; their group of documents is numbered from ``buckets`` on.
+    """
     for batch, texts in text_steps(batches, "text"):
         block = TextBlock(texts)
         starts = block.windows(window)
@@ -77,17 +80,18 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         once = np.ones(len(hashes), dtype=bool)
         once[order[1:][same]] = False
         bucket = (mix(hashes ^ np.uint64(0xA0761D6478BD642F)) % np.uint64(buckets)).astype(np.int32)
+        group = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
         rows = []
-        parts = [np.argsort(np.where(chosen, bucket, buckets), kind="stable") for chosen in (once, again)]
-        ends = [np.searchsorted(np.where(c, bucket, buckets)[p], np.arange(buckets + 1)) for c, p in zip((once, again), parts)]
-        for b in range(buckets):
-            sent, settled = (p[e[b] : e[b + 1]] for p, e in zip(parts, ends))
-            if len(sent):
-                places = [pack_places(keys[at], positions[at]) for at in (sent, settled)]
-                rows.append((b, hashes[sent].tobytes(), *places))
-        names = ["bucket", "hashes", "places", "settled"]
-        types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names)
+        for chosen, home, first in ((once, bucket, 0), (again, group, buckets)):
+            homes = np.where(chosen, home, buckets)
+            part = np.argsort(homes, kind="stable")
+            ends = np.searchsorted(homes[part], np.arange(buckets + 1))
+            for b in np.flatnonzero(np.diff(ends)):
+                at = part[ends[b] : ends[b + 1]]
+                rows.append((first + int(b), None if first else hashes[at].tobytes(), pack_places(keys[at], positions[at])))
+        types = [pa.int32(), pa.binary(), pa.binary()]
+        columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), types)]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "hashes", "places"])
 
 
 def _joined(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,9 +101,11 @@ def _joined(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(table: pa.Table, buckets: int) -> pa.Table:
     """The places of all windows of a bucket that occur twice or more, by groups of documents."""
+    settled = table.column("bucket")[0].as_py() - buckets
+    if settled >= 0:
+        return pa.table({"group": pa.array([settled] * len(table), type=pa.int32()), "places": table.column("places")})
     again = repeated(np.concatenate([np.frombuffer(h.as_buffer(), dtype=np.uint64) for h in table.column("hashes")]))
-    found, settled = _joined(table.column("places")), _joined(table.column("settled"))
-    keys, starts = (np.concatenate((f[again], s)) for f, s in zip(found, settled))
+    keys, starts = (found[again] for found in _joined(table.column("places")))
     group = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort((keys, group))
     groups, heads = np.unique(group[order], return_index=True)
@@ -134,7 +140,7 @@ def remove_repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str =
     buckets = max(partitions, size // BUCKET_BYTES)
 
     dealt = documents.select("key", "text").mapInArrow(
-        lambda batches: _deal(batches, window, buckets), "bucket int, hashes binary, places binary, settled binary"
+        lambda batches: _deal(batches, window, buckets), "bucket int, hashes binary, places binary"
     )
     found = dealt.groupBy("bucket").applyInArrow(lambda rows: _count(rows, buckets), "group int, places binary")
     by_document = found.groupBy("group").applyInArrow(_gather, "key long, starts binary")

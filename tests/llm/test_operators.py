@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -117,6 +118,16 @@ def test_repeated_passages(documents):
         assert row.kept_text == " ".join(w for w, g in zip(words, gone) if not g)
 
 
+def test_a_common_line_sends_one_place_of_each_window_to_its_bucket():
+    line = " ".join(f"w{i}" for i in range(40))
+    batch = pa.RecordBatch.from_pydict({"key": list(range(500)), "text": [line] * 500})
+    places = {True: 0, False: 0}
+    for row in (r for made in repeated_passages._deal(iter([batch]), 35, 4) for r in made.to_pylist()):
+        packed = [v for name, v in row.items() if name not in ("bucket", "hashes")]
+        places[row["bucket"] < 4] += sum(len(repeated_passages.unpack_places(v)[0]) for v in packed)
+    assert places == {True: 6, False: 6 * 500}
+
+
 def test_benchmark_passages(spark, documents):
     texts = made_up_texts()
     items = [(1, " ".join(texts[4].upper().split()[:15]) if texts[4].isascii() else texts[4]), (2, "LORA"), (3, None), (4, texts[34])]

@@ -11,10 +11,12 @@ from scanfleet.llm import (
     byte_bpe,
     decontamination,
     host_rules,
+    linear_bpe,
     pseudonyms,
     repeated_passages,
     sharding,
     simhash,
+    token_alignment,
     token_files,
 )
 from scanfleet.session import materialize, new_work_dir
@@ -22,6 +24,8 @@ from scanfleet.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 SHARDS = 16
 #: Stands in for a secret that a deployment keeps elsewhere and passes to the operator.
@@ -113,3 +117,33 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms of the same format."""
     documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return pseudonyms.pseudonymize(documents, PSEUDONYM_KEY, count="n_replaced")
+
+
+def token_correspondence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens correspond between two vocabularies, and how usual that is."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    vocabularies = vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_MODEL)
+    aligned = token_alignment.align_tokens(documents, *vocabularies)
+    digest = F.when(F.col("alignment") != "", F.sha2("alignment", 256)).otherwise("")
+    return aligned.select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        digest.alias("groups_sha256"),
+    )
+
+
+def linear_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document in linear time, decode the ids, and digest both."""
+    vocabulary = vocabulary_path(BYTE_VOCABULARY)
+    encoded = linear_bpe.encode_texts(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), vocabulary)
+    return linear_bpe.decode_ids(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )

@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 STEP_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -22,6 +24,11 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
+def column(name: str) -> Column:
+    """The column with exactly this name, which may contain dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A lookup table that is true for the given byte values."""
     table = np.zeros(256, dtype=bool)

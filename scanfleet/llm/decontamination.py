@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanfleet.llm.textblocks import TextBlock, byte_set, covered, text_steps, window_hashes
+from scanfleet.session import materialize
 
 BLOCK_WORDS = 1_000_000
 #: Digits, letters after lower-casing, and all that is not ASCII.
@@ -92,6 +93,8 @@ class PassageIndex:
     def find(self, texts: list[bytes]) -> tuple[TextBlock, np.ndarray, np.ndarray]:
         """The texts' words, and the runs found among them with their first words."""
         block = TextBlock([t.lower() for t in texts], WORD_BYTES)
+        if not self.runs:
+            return block, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         hashes = block.word_hashes()
         low = np.searchsorted(self.prefixes, hashes)
         joined = np.flatnonzero(self.prefixes[np.minimum(low, len(self.prefixes) - 1)] == hashes)
@@ -171,6 +174,8 @@ def find_benchmark_passages(
     made = dict(zip(names, (F.lit(0).cast("long"), F.array().cast(SPANS), F.array().cast("array<string>"))))
     marked = df.drop(*names).withColumns(made)
     marked = marked.to(T.StructType([T.StructField(f.name, f.dataType, True) for f in marked.schema.fields]))
-    for block in _blocks(items, item_id, item_text) if items.take(1) else [[("", [])]]:
+    for number, block in enumerate(_blocks(items, item_id, item_text) if items.take(1) else [[("", [])]]):
+        if number:
+            marked = materialize(marked, "marked")  # so that one block is held at a time
         marked = _mark(marked, text, PassageIndex(block, window, documents), names)
     return marked

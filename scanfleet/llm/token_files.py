@@ -14,17 +14,20 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from scanfleet.llm.linear_bpe import byte_letters
 from scanfleet.llm.textblocks import text_steps
 
 BLOCK = 256
@@ -32,7 +35,10 @@ BLOCK = 256
 PERCENTILE = 90
 SEGMENT_IDS = 1 << 20
 MEMORY = 600_000
-ASCII_SIGNS = bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum())
+#: What the vocabulary merges on its own, in lower case.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+").findall
+#: Words without combining marks, all letters of which have one lower-case letter.
+COMPOSED = regex.compile(r"[\x00-\u012f\u0131-\u02ff]*").fullmatch
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -102,36 +108,56 @@ def unpack_ids(packed: bytes, start: int = 0, stop: int | None = None) -> np.nda
     return (values + base[first:last]).T.ravel()[start - first * BLOCK : stop - first * BLOCK]
 
 
-class WordEncoder(dict):
+class _Recent(dict):
+    """Results by key, made when missing. Each time ``MEMORY`` are new, those not asked for since go."""
+
+    def __init__(self, make: Callable[[Any], bytes]):
+        super().__init__()
+        self.make = make
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        if len(self) >= MEMORY:
+            self.older = dict(self)
+            self.clear()
+        made = self.older.pop(key, None)
+        if made is None:
+            made = self.make(key)
+        self[key] = made
+        return made
+
+
+class WordEncoder:
     """Token ids of words between ASCII white space, which the vocabulary never joins.
 
-    It ignores case, and signs after a letter are tokens of their own, so ``Word,`` is
-    ``word`` and ``,``. Only ASCII words are lower-cased here: in others, letters and marks
-    are composed first, which can differ by case. The ids of up to ``MEMORY`` words are
-    remembered, as words recur.
+    It ignores case and merges the matches of ``PIECES`` on their own. Where composing
+    letters and marks changes nothing, the words are so cut here, and only new pieces are
+    merged. Other words go through the whole tokenizer. Words and pieces are remembered.
     """
 
     def __init__(self, vocabulary: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
-        core = word.rstrip(ASCII_SIGNS)
-        if word.isascii() and (lower := word.lower()) != word:
-            made = self[lower]
-        elif core != word and core[-1:].isalpha():
-            made = self[core] + self[word[len(core) :]]
-        else:
-            ids = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids  # without offsets
-            made = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = made
-        return made
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.words = _Recent(self._encode_word)
+        self.pieces = _Recent(self._merge_piece)
+
+    def _merge_piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.merge(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if COMPOSED(text):
+            lower = text.lower()
+            return self.pieces[lower] if text.isalpha() else b"".join(map(self.pieces.__getitem__, PIECES(lower)))
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without offsets
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +171,7 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id`` to each, and write them to a new folder.
 
-    The vocabulary must drop white space, as ``WordEncoder`` cuts there. A null text is
+    The vocabulary must drop white space and case, and split words by ``PIECES``. A null text is
     an empty one. Null ids come first; rows with equal ids stand next to each other.
     """
     end = np.array([end_id], dtype="<u4").tobytes()

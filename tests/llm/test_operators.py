@@ -128,7 +128,16 @@ def test_a_common_line_sends_one_place_of_each_window_to_its_bucket():
     assert places == {True: 6, False: 6 * 500}
 
 
-def test_benchmark_passages(spark, documents):
+@pytest.mark.parametrize("texts", [[], [None], ["", " .,!"]])
+def test_a_benchmark_without_words_marks_nothing(spark, documents, texts):
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    found = decontamination.find_benchmark_passages(documents, items, names=("n", "spans", "items")).collect()
+    assert len(found) == len(made_up_texts()) and not any(row.spans or row["items"] for row in found)
+
+
+@pytest.mark.parametrize("block_words", [decontamination.BLOCK_WORDS, 20])
+def test_benchmark_passages(spark, documents, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)  # in one block, and in several
     texts = made_up_texts()
     items = [(1, " ".join(texts[4].upper().split()[:15]) if texts[4].isascii() else texts[4]), (2, "LORA"), (3, None), (4, texts[34])]
     found = decontamination.find_benchmark_passages(

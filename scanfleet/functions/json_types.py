@@ -21,6 +21,9 @@ from scanfleet.functions.expressions import let
 
 Pred = Callable[[Column], Column]
 
+#: A VARIANT holds 128 MB at most. Larger documents can't be parsed, whether valid or not.
+MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
+
 
 def parse_document(raw: Column) -> Column:
     """The root value of ``raw`` as VARIANT, or null unless ``raw`` is exactly one JSON text.

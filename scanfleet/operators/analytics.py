@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfleet.functions.severity import COUNT_COLUMNS, SEVERITIES, TOTAL_COLUMNS, severity_rank
@@ -171,6 +171,36 @@ def vulnerability_summary(scans: DataFrame, links: DataFrame, catalog: DataFrame
     return head.join(top_arr, "_k").select("total_scans", "total_vulnerabilities", "severity_counts", "top_cves")
 
 
+def summarize_all_images(current: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``vulnerability_summary`` of the fleet and of every image, from one pick of the current scans.
+
+    Grouping sets add the fleet to the images, for the totals and for the CVEs. The fleet
+    has a row even without scans.
+    """
+    image, fleet = F.col("image_name"), F.grouping("image_name") == 1
+    scope = [F.when(fleet, "fleet").otherwise("image").alias("scope"), F.when(fleet, "").otherwise(image).alias("name")]
+    sums = current.rollup("image_name").agg(
+        *scope, F.count(F.lit(1)).cast("bigint").alias("total_scans"), *_severity_sums(current)).drop("image_name")
+    always = current.sparkSession.range(1).select(F.lit("fleet").alias("scope"), F.lit("").alias("name"))
+    sums = always.union(sums.where("scope = 'image'").select("scope", "name")).join(sums, ["scope", "name"], "left")
+    sums = sums.fillna(0)
+    total = sum((F.col(TOTAL_COLUMNS[s]) for s in SEVERITIES), F.lit(0)).cast("bigint")
+
+    groups = cve_image_groups(current, links, catalog)
+    counted = groups.groupingSets([["cve_id", "severity", "image_name"], ["cve_id", "severity"]],
+                                  "cve_id", "severity", "image_name")
+    counted = counted.agg(*scope, F.count(F.lit(1)).cast("bigint").alias("image_count"), F.max("title").alias("title"),
+                          F.max("fixable").alias("fixable")).drop("image_name")
+    place = F.row_number().over(Window.partitionBy("scope", "name").orderBy(*top_cve_order()))
+    item = F.struct("cve_id", "severity", "title", "image_count", "fixable")
+    top = counted.withColumn("place", place).where(F.col("place") <= DEFAULT_TOP_LIMIT)
+    top = top.groupBy("scope", "name").agg(F.sort_array(F.collect_list(F.struct("place", item.alias("item")))).alias("top"))
+    no_cves = F.array().cast(top.select(F.col("top.item")).schema["item"].dataType)
+    return sums.join(top, ["scope", "name"], "left").select(
+        "scope", F.col("name").alias("image_name"), "total_scans", total.alias("total_vulnerabilities"),
+        _breakdown_array(sums).alias("severity_counts"), F.coalesce("top.item", no_cves).alias("top_cves"))
+
+
 # ---------------------------------------------------------------- trends
 
 def vulnerability_trends(scans: DataFrame, unit: str = "day", image: str | None = None,

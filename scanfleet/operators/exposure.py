@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanfleet.functions.severity import SEVERITIES, normalize_severity, severity_rank
 from scanfleet.operators.analytics import current_links, fixable_rows
 from scanfleet.operators.ordering import rank_in_groups
 from scanfleet.operators.scans import latest_per_tag, latest_per_tag_bucket
 from scanfleet.schemas import COUNT_FIELDS
+from scanfleet.session import materialize
 
 FINDING = ["cve_id", "pkg_name"]
 
@@ -21,12 +23,13 @@ def stored_findings(links: DataFrame, catalog: DataFrame, legacy: DataFrame) ->
     return named.select("scan_id", *FINDING).unionByName(legacy.select("scan_id", *FINDING)).distinct()
 
 
-def exposure_periods(scans: DataFrame, findings: DataFrame) -> DataFrame:
+def exposure_periods(scans: DataFrame, findings: DataFrame, *measures: Column) -> DataFrame:
     """When each image and tag gained and lost each finding.
 
     One row per unbroken run of scans of an (image, tag) that have the finding. The run
     ends with the next scan, whose time is ``resolved_at``; null means still open. Only
     narrow columns of the scans are ranked, and a much-scanned tag is ranked in pieces.
+    ``measures`` are further aggregates of a run's findings, added as columns.
     """
     narrow = scans.select(F.struct("image_name", "image_tag").alias("pair"), "id", "created_at")
     ranked = rank_in_groups(narrow, "pair", [F.col("created_at").asc(), F.col("id").asc()], "n")
@@ -39,10 +42,73 @@ def exposure_periods(scans: DataFrame, findings: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_seen"),
         F.count(F.lit(1)).alias("scans"),
         (F.max("n") + 1).alias("n"),
+        *measures,
     )
+    more = runs.columns[len(["pair", *FINDING, "run", "first_scan_id", "first_seen", "last_seen", "scans", "n"]):]
     after = ranked.select("pair", "n", F.col("created_at").alias("resolved_at"))
     return runs.join(after, ["pair", "n"], "left").select(
-        "pair.image_name", "pair.image_tag", *FINDING, "first_scan_id", "first_seen", "last_seen", "resolved_at", "scans")
+        "pair.image_name", "pair.image_tag", *FINDING, "first_scan_id", "first_seen", "last_seen", "resolved_at", "scans", *more)
+
+
+def remediation_times(scans: DataFrame, links: DataFrame, catalog: DataFrame, legacy: DataFrame) -> DataFrame:
+    """How long findings stayed before they were gone, per severity, for the fleet and each image.
+
+    A run counts under the most severe severity it had. Means and medians are exact; for the
+    median, durations are ranked in pieces, so the fleet's many runs never meet in one task.
+    """
+    rank = severity_rank(normalize_severity(F.col("severity")))
+    named = links.select("scan_id", F.col("vulnerability_id").alias("id"), rank.alias("rank")).join(
+        catalog.select("id", *FINDING), "id").drop("id")
+    found = named.unionByName(legacy.select("scan_id", *FINDING, rank.alias("rank")))
+    found = found.groupBy("scan_id", *FINDING).agg(F.min("rank").alias("rank"))
+    runs = exposure_periods(scans, found, F.min("rank").alias("rank"))
+    micros = F.unix_micros("resolved_at") - F.unix_micros("first_seen")
+    scopes = F.array(*[F.struct(F.lit(scope).alias("scope"), name.alias("image_name"),
+                                F.get(F.array(*map(F.lit, SEVERITIES)), F.col("rank") - 1).alias("severity"))
+                       for scope, name in (("fleet", F.lit("")), ("image", F.col("image_name")))])
+    durations = materialize(runs.select(F.explode(scopes).alias("group"), micros.alias("micros")), "durations")
+    totals = durations.groupBy("group").agg(
+        F.count("micros").alias("resolved"), F.count_if(F.col("micros").isNull()).alias("still_open"),
+        (F.sum(F.col("micros").cast("decimal(20,0)")).cast("double") / F.count("micros") / 1_000_000).alias("mean_seconds"))
+    ranked = rank_in_groups(durations.where("micros is not null"), "group", [F.col("micros").asc()], "n")
+    middle = F.col("n").isin(F.floor((F.col("resolved") + 1) / 2), F.floor(F.col("resolved") / 2) + 1)
+    medians = ranked.join(totals.select("group", "resolved"), "group").where(middle).groupBy("group").agg(
+        (F.avg("micros") / 1_000_000).alias("median_seconds"))
+    return totals.join(medians, "group", "left").select("group.*", "resolved", "still_open", "mean_seconds", "median_seconds")
+
+
+def preview_rescans(scans: DataFrame, links: DataFrame, catalog: DataFrame, legacy: DataFrame) -> DataFrame:
+    """What a rescan of each current image would likely change, as newer scans of any image tell.
+
+    The newest scan that has a (CVE, package, version) says what is known of it. A current
+    scan that is older either has other values for it, or has the package version without
+    the CVE. Known values are folded per triple before any join, so one that most scans have
+    is a single row.
+    """
+    triple, values = [*FINDING, "pkg_version"], F.struct("severity", "fixed_version")
+    severity = normalize_severity(F.col("severity")).alias("severity")
+    named = links.select("scan_id", F.col("vulnerability_id").alias("id"), severity, "fixed_version").join(
+        catalog.select("id", *triple), "id").drop("id")
+    found = named.unionByName(legacy.select("scan_id", severity, "fixed_version", *triple))
+    found = found.groupBy("scan_id", *triple).agg(F.max(values).alias("values"))
+    times = scans.select(F.col("id").alias("scan_id"), F.struct("created_at", "id").alias("time"))
+    known = found.join(times, "scan_id").groupBy(*triple).agg(F.max(F.struct("time", "values")).alias("known"))
+    current = latest_per_tag(scans.select("id", "image_name", "image_tag", "created_at")).select(
+        F.col("id").alias("scan_id"), "image_name", "image_tag", F.struct("created_at", "id").alias("time"))
+    # written once, as both kinds of change start from them
+    own = materialize(current.join(found, "scan_id"), "current-findings")
+    newer = F.col("known.time") > F.col("time")
+    changed = own.join(known, triple).where(newer & (F.col("known.values") != F.col("values")))
+    scan = ["scan_id", "image_name", "image_tag", "time"]
+    packages = own.where("pkg_version <> ''").select(*scan, "pkg_name", "pkg_version").distinct()
+    added = packages.join(known, ["pkg_name", "pkg_version"]).where(newer).join(
+        own.select("scan_id", *FINDING), ["scan_id", *FINDING], "left_anti")
+    added = added.withColumn("values", F.lit(None).cast(own.schema["values"].dataType))
+    both = changed.withColumn("change", F.lit("changed")).unionByName(added.withColumn("change", F.lit("added")))
+    return both.select(
+        "scan_id", "image_name", "image_tag", *triple, "change", "known.values.severity", "known.values.fixed_version",
+        F.col("known.time.created_at").alias("known_at"), F.col("values.severity").alias("old_severity"),
+        F.col("values.fixed_version").alias("old_fixed_version"))
 
 
 def fix_backlog_by_age(scans: DataFrame, links: DataFrame, catalog: DataFrame, legacy: DataFrame,

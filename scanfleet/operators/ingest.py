@@ -62,9 +62,14 @@ def with_version_columns(scans: DataFrame) -> DataFrame:
     return out.select(*STORED_SCAN_COLUMNS)
 
 
+def starting_scans(scans: DataFrame) -> DataFrame:
+    """The scans a first ingest starts from: deduplicated by digest, and set by no report yet."""
+    return with_version_columns(dedupe_scans_by_digest(scans))
+
+
 def starting_store(store: Store) -> Store:
-    """The state a first ingest starts from: stored scans deduplicated by digest."""
-    return Store(with_version_columns(dedupe_scans_by_digest(store.scans)), store.catalog, store.links)
+    """The state a first ingest starts from."""
+    return Store(starting_scans(store.scans), store.catalog, store.links)
 
 
 def scan_key(name: Column, digest: Column, scan_id: Column) -> Column:
@@ -184,6 +189,31 @@ def upsert_scans(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return merged.unionByName(untouched.select(*cols.keys()))
 
 
+RECEIPT_IDENTITY = ["image_name", "image_tag", "image_digest", *COUNT_FIELDS]
+
+
+def report_receipts(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What became of each report: a scan created, a scan updated, or a rejection and its reason.
+
+    A scan is created by the first of its reports, unless it was stored before, and the last
+    one is current. Both are minima and maxima of a key, so a scan that is reported very
+    often sends one row per task.
+    """
+    time = F.struct("ingested_at", "report_id")
+    ends = parsed.where("accepted").groupBy("_key").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    keys = stored.select(scan_key(F.col("image_name"), F.col("image_digest"), F.col("id")).alias("_key"),
+                         F.col("id").alias("stored_id"))
+    reports = parsed.withColumn("_key", F.when(F.col("accepted"), F.col("_key")))
+    found = reports.join(ends.join(keys, "_key", "left"), "_key", "left")
+    created = F.col("stored_id").isNull() & (F.col("first.report_id") == F.col("report_id"))
+    outcome = F.when(~F.col("accepted"), "rejected").when(created, "created").otherwise("updated")
+    return found.select(
+        "report_id", outcome.alias("outcome"), "reject_reason",
+        F.when(F.col("accepted"), F.coalesce("stored_id", "new_id")).alias("scan_id"),
+        *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in RECEIPT_IDENTITY],
+        F.when(F.col("accepted"), F.col("last.report_id") == F.col("report_id")).alias("is_current"))
+
+
 def upsert_catalog(catalog: DataFrame, findings: DataFrame) -> DataFrame:
     """The catalog plus every unseen triple of the findings; ``is_new`` marks the additions."""
     triples = findings.select(*TRIPLE).distinct()

@@ -22,10 +22,13 @@ from scanfleet.functions.expressions import let
 from scanfleet.functions.image_ref import with_image_ref
 from scanfleet.functions.severity import COUNT_COLUMNS, normalize_severity
 from scanfleet.functions.text import equals_ignore_case, first_non_empty, trim_space
+from scanfleet.schemas import REPORT_PLACE
+from scanfleet.session import materialize
 
 ROOT = "_root"
 
 REJECT_INVALID_JSON = "invalid_json"
+REJECT_TOO_LARGE = "report_too_large"
 REJECT_INVALID_METADATA = "invalid_metadata"
 REJECT_MISSING_IMAGE_NAME = "missing_image_name"
 ACCEPTED = "accepted"
@@ -33,25 +36,59 @@ ACCEPTED = "accepted"
 ENVELOPE_COLUMNS = ["report_id", "ingested_at", "raw", "image_override", "tag_override", "digest_override"]
 
 
-def distinct_reports(envelopes: DataFrame, partitions: int | None = None, parse: bool = False) -> DataFrame:
-    """One row per report_id; redelivered rows are identical, so any copy will do.
+#: Redelivered rows whose places are sent to every task; beyond, reports are shuffled by id.
+MAX_SENT_REPEATS = 500_000
 
-    Reports are hash-partitioned by report_id into an explicit number of
-    partitions (default: the session's shuffle partitions); the deduplication
-    reuses that partitioning, and because the count is explicit, adaptive
-    execution does not merge this CPU-heavy stage into a few large tasks.
 
-    With ``parse`` the VARIANT root is computed inside the deduplicating
-    aggregate. Filters on values derived from the root (such as ``accepted``)
-    cannot be pushed below an aggregate, so the document is parsed exactly once;
-    above a plain projection the optimizer would substitute the parse into every
-    reference of the pushed-down filter.
+def redelivered_places(envelopes: DataFrame) -> DataFrame:
+    """The places of all rows but one of each report that was delivered several times.
+
+    Only ids and places are read. The first place of a report is the one that stays.
+    """
+    narrow = envelopes.select("report_id", F.struct(*REPORT_PLACE).alias("place"))
+    firsts = narrow.groupBy("report_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return narrow.join(firsts, "report_id").where("place <> first").select("place.*")
+
+
+def parse_in_place(reports: DataFrame, raw: str = "raw") -> DataFrame:
+    """Rows with their parsed root, each parsed once where it is read.
+
+    The root comes out of a generator. Filters on values derived from it stay above that,
+    while above a plain projection the optimizer would copy the parse into all of them.
+    """
+    return reports.select("*", F.explode(F.array(J.parse_document(F.col(raw)))).alias(ROOT))
+
+
+def distinct_reports(envelopes: DataFrame) -> DataFrame:
+    """One row per report_id with its parsed root; redelivered rows are identical, so any copy will do.
+
+    Reports can be large, so their text should not move before it is parsed. Where rows know
+    their place in a file, the few repeated places are found first, from ids alone, and left
+    out of the scan. Otherwise, or if the files hold too few row groups to occupy all cores
+    or too many repeats to send around, reports are shuffled by id.
     """
     spark = envelopes.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if set(REPORT_PLACE) <= set(envelopes.columns):
+        busy = envelopes.select(F.spark_partition_id().alias("task")).distinct().count()
+        if busy >= spark.sparkContext.defaultParallelism:
+            repeats = materialize(redelivered_places(envelopes), "redelivered")
+            if repeats.count() <= MAX_SENT_REPEATS:
+                once = envelopes.join(F.broadcast(repeats), REPORT_PLACE, "left_anti")
+                return parse_in_place(once.select(*ENVELOPE_COLUMNS))
+    return shuffled_reports(envelopes)
+
+
+def shuffled_reports(envelopes: DataFrame) -> DataFrame:
+    """``distinct_reports`` for rows from anywhere.
+
+    Reports are hash-partitioned by id into the session's number of shuffle partitions; the
+    deduplication reuses that partitioning, and because the count is explicit, adaptive
+    execution does not merge this CPU-heavy stage into a few large tasks. The root is
+    parsed inside the aggregate, which derived filters can't be pushed below.
+    """
+    n = int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     aggs = [F.first(c).alias(c) for c in ENVELOPE_COLUMNS[1:]]
-    if parse:
-        aggs.append(F.first(J.parse_document(F.col("raw"))).alias(ROOT))
+    aggs.append(F.first(J.parse_document(F.col("raw"))).alias(ROOT))
     return envelopes.select(*ENVELOPE_COLUMNS).repartition(n, "report_id").groupBy("report_id").agg(*aggs)
 
 
@@ -60,14 +97,9 @@ def with_root(reports: DataFrame, raw: str = "raw") -> DataFrame:
     return reports.withColumn(ROOT, J.parse_document(F.col(raw)))
 
 
-def parsed_reports(envelopes: DataFrame) -> DataFrame:
-    """Distinct reports with their parsed root."""
-    return distinct_reports(envelopes, parse=True)
-
-
 def read_reports(envelopes: DataFrame) -> DataFrame:
     """Typed envelope per distinct report, with parsed_ok (root is an object) and n_sections."""
-    df = parsed_reports(envelopes)
+    df = distinct_reports(envelopes)
     root = F.col(ROOT)
     is_object = F.try_variant_get(root, "$", "map<string,variant>").isNotNull()
     results = J.as_array(J.field(root, "$.Results"))
@@ -123,7 +155,8 @@ def with_identity(parsed: DataFrame) -> DataFrame:
         "image_digest": _override(F.col("resolved_digest"), F.col("digest_override")),
     })
     reason = (
-        F.when(~F.col("_json_ok"), F.lit(REJECT_INVALID_JSON))
+        F.when(~F.col("_json_ok") & (F.octet_length("raw") > J.MAX_DOCUMENT_BYTES), F.lit(REJECT_TOO_LARGE))
+        .when(~F.col("_json_ok"), F.lit(REJECT_INVALID_JSON))
         .when(~F.col("_meta_ok"), F.lit(REJECT_INVALID_METADATA))
         .when(F.col("image_name") == "", F.lit(REJECT_MISSING_IMAGE_NAME))
     )
@@ -132,7 +165,7 @@ def with_identity(parsed: DataFrame) -> DataFrame:
 
 def prepare_reports(envelopes: DataFrame) -> DataFrame:
     """Distinct reports, parsed once, with identity and validation columns."""
-    return with_identity(parsed_reports(envelopes))
+    return with_identity(distinct_reports(envelopes))
 
 
 def validate_reports(envelopes: DataFrame) -> DataFrame:
@@ -141,6 +174,7 @@ def validate_reports(envelopes: DataFrame) -> DataFrame:
 
 
 def outcomes(prepared: DataFrame) -> DataFrame:
+    """The outcome columns of prepared reports."""
     return prepared.select("report_id", "ingested_at", "accepted", "reject_reason")
 
 
@@ -175,7 +209,7 @@ def apply_identity_overrides(envelopes: DataFrame) -> DataFrame:
 
 def parse_image_refs(envelopes: DataFrame) -> DataFrame:
     """Every distinct non-empty ArtifactName or RepoTags[0] of well-typed reports, parsed."""
-    p = parsed_reports(envelopes)
+    p = distinct_reports(envelopes)
     root = F.col(ROOT)
     p = p.where(root.isNotNull() & F.coalesce(J.metadata_ok(root), F.lit(False)))
     refs = p.select(F.explode(F.array(

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanfleet.operators import ingest as I
 from scanfleet.operators import reports as R
-from scanfleet.session import new_work_dir, prepare_session
+from scanfleet.session import materialize, new_work_dir, prepare_session
 from scanfleet.sources.report_log import ReportLog
-from scanfleet.sources.tables import read_report_table, read_store
+from scanfleet.sources.tables import read_report_table, read_scans, read_store
 
 
-def ingest_into(spark: SparkSession, envelopes: DataFrame, store: ReportLog) -> None:
-    """Add a batch of report envelopes to ``store``, rejected ones with their reason."""
+def ingest_into(spark: SparkSession, envelopes: DataFrame, store: ReportLog, delivery: str | None = None) -> str:
+    """Add a batch of report envelopes to ``store``, rejected ones with their reason; returns the delivery's name."""
     prepare_session(spark)
-    store.append(envelopes)
+    return store.append(envelopes, delivery)
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -65,6 +66,14 @@ def upsert_tag_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.upsert_tag_moves(state.scans, I.upsert_scans(state.scans, batch.accepted))
 
 
+def report_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to the sender of every delivered report."""
+    prepare_session(spark)
+    parsed = I.parse_batch(read_report_table(spark, tables_dir)).drop("raw", "_findings")
+    stored = I.starting_scans(read_scans(spark, tables_dir))
+    return I.report_receipts(stored, materialize(parsed, "receipts"))
+
+
 # ------------------------------------------------------------ report projections
 
 def _envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +89,11 @@ def validate_reports(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     """The outcome of every report; rejected ones are written to ``quarantine_dir`` with text and reason."""
     folder = quarantine_dir or f"{new_work_dir(spark, 'quarantine')}/reports"
     prepared = R.prepare_reports(_envelopes(spark, tables_dir))
-    R.quarantine(prepared).write.parquet(folder)
-    return R.outcomes(prepared)
+    # written once, as both results need the parsed reports; accepted texts stay behind
+    text = F.when(~F.col("accepted"), F.col("raw")).alias("raw")
+    checked = materialize(prepared.select("report_id", "ingested_at", "accepted", "reject_reason", text), "validated")
+    R.quarantine(checked).write.parquet(folder)
+    return R.outcomes(checked)
 
 
 def ingest_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -208,7 +208,8 @@ def retain_ingest_store(spark: SparkSession, store_root: str, tables_dir: str |
     """
     prepare_session(spark)
     store = ReportLog(spark, store_root, tables_dir)
-    survivors, counts = retention_pass(store.read(materialize=True), now, age, keep)
+    deliveries = store.deliveries()
+    survivors, counts = retention_pass(store.read(materialize=True, deliveries=deliveries), now, age, keep)
     counts = materialize(counts, "retention-counts")
-    store.tables.commit(survivors)
+    store.commit(survivors, deliveries)
     return counts

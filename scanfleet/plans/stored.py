@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfleet.operators import analytics as A
-from scanfleet.operators import audit, exposure, retention
+from scanfleet.operators import audit, exposure, reconcile, retention
 from scanfleet.operators import reports as R
 from scanfleet.operators import scans as S
 from scanfleet.operators.backfill import backfill_severity_counts as _backfill
 from scanfleet.operators.backfill import dedupe_scans_by_digest as _dedupe
 from scanfleet.functions.text import strip_space
-from scanfleet.session import prepare_session
+from scanfleet.session import materialize, prepare_session
 from scanfleet.sources.tables import read_catalog, read_legacy_findings, read_links, read_scans
 
 UTC = timezone.utc
@@ -300,3 +300,36 @@ def severity_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreferenced_catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     return audit.unreferenced_catalog_entries(read_catalog(spark, tables_dir), read_links(spark, tables_dir))
+
+
+def _all_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return (_scans(spark, tables_dir), read_links(spark, tables_dir), read_catalog(spark, tables_dir),
+            read_legacy_findings(spark, tables_dir))
+
+
+def summarize_all_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vulnerability summary of the fleet and of every image."""
+    scans = _scans(spark, tables_dir).drop("scan_result")
+    current = materialize(S.latest_per_tag(scans), "current-scans")  # narrow, and needed by totals and CVEs
+    return A.summarize_all_images(current, read_links(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
+def lookup_scan_findings(spark: SparkSession, tables_dir: str, scan_ids: DataFrame | None = None,
+                         severity: str = "critical", package: str = "") -> DataFrame:
+    """The findings of many scans at once; by default of every scan id that any stored table names."""
+    scans, links, _, legacy = _all_tables(spark, tables_dir)
+    if scan_ids is None:
+        scan_ids = scans.select(F.col("id").alias("scan_id")).union(links.select("scan_id")).union(legacy.select("scan_id"))
+    return reconcile.lookup_findings(scan_ids.distinct(), scans, strip_space(severity), strip_space(package))
+
+
+def reconcile_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconcile_findings(*_all_tables(spark, tables_dir))
+
+
+def remediation_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exposure.remediation_times(*_all_tables(spark, tables_dir))
+
+
+def preview_rescans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exposure.preview_rescans(*_all_tables(spark, tables_dir))

@@ -23,6 +23,9 @@ REPORT_ENVELOPE = StructType(
     + _strings("raw", "image_override", "tag_override", "digest_override")
 )
 
+# Where a report stands in the files of a report table.
+REPORT_PLACE = ["_file", "_row"]
+
 COUNT_FIELDS = ["vuln_critical", "vuln_high", "vuln_medium", "vuln_low", "vuln_unknown"]
 
 # A stored scan: resolved identity, the report as stored, time of last ingest, five counts.

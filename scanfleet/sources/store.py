@@ -79,18 +79,26 @@ class VersionedStore:
         v = self.latest() if version is None else version
         return self.spark.read.parquet(self.path(v, QUARANTINE))
 
-    def commit(self, store: Store, quarantine: DataFrame | None = None) -> int:
-        """Write a new version (catalog, links, quarantine, scans, marker); return its number."""
+    def commit(self, store: Store, quarantine: DataFrame | None = None, extra: dict[str, DataFrame] | None = None) -> int:
+        """Write a new version (catalog, links, quarantine, ``extra`` tables, scans, marker); return its number."""
         v = self._next_version()
         store.catalog.write.parquet(self.path(v, CATALOG))
         store.links.sortWithinPartitions("scan_id").write.parquet(self.path(v, LINKS))
         if quarantine is not None:
             quarantine.write.parquet(self.path(v, QUARANTINE))
+        for name, table in (extra or {}).items():
+            table.write.parquet(self.path(v, name))
         store.scans.sortWithinPartitions("image_name", "image_tag", "created_at").write.parquet(self.path(v, SCANS))
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/{MARKER}")).close()
         return v
 
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder; none if there is no such folder."""
+        fs, jvm = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
     def exists(self, path: str) -> bool:
         fs, jvm = self._fs()
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))

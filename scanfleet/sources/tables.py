@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanfleet import schemas
 
@@ -46,7 +47,12 @@ def read_legacy_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_report_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, REPORTS_TABLE, [f.name for f in schemas.REPORT_ENVELOPE.fields])
+    """Report envelopes, each with the file and the row number it is stored at."""
+    reports = spark.read.parquet(table_path(folder, REPORTS_TABLE))
+    places = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return reports.select(
+        *[f.name for f in schemas.REPORT_ENVELOPE.fields],
+        *[place.alias(name) for place, name in zip(places, schemas.REPORT_PLACE)])
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,8 @@ be dropped; the state of the stream is the store itself.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,10 +29,9 @@ from scanfleet.operators import analytics as A
 from scanfleet.operators import reports as R
 from scanfleet.operators.exposure import stored_findings
 from scanfleet.schemas import REPORT_ENVELOPE
-from scanfleet.session import new_work_dir, prepare_session
+from scanfleet.session import materialize, new_work_dir, prepare_session
 from scanfleet.plans.ingest import ingest_into, written_scans
 from scanfleet.sources.report_log import ReportLog
-from scanfleet.sources.store import VersionedStore
 from scanfleet.sources.tables import (
     REPORTS_TABLE,
     read_catalog,
@@ -58,24 +59,59 @@ def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+TOTALS = ("batch_id bigint, total_scans bigint, total_vulnerabilities bigint, critical bigint, high bigint, "
+          "medium bigint, low bigint, unknown bigint")
+
+
 class IngestBatches:
-    """foreachBatch handler: add a micro-batch to the store, and the totals after it to ``totals_dir``."""
+    """foreachBatch handler: add a micro-batch to the store, and the totals after it to ``totals_dir``.
+
+    A batch can change the totals of its own images only. Their scans are read with and
+    without the batch, and the difference is added to the totals before it. The first
+    batch reads all scans once. A batch that runs again after a failure finds its own
+    delivery by name, so it leaves it out as before and comes to the same totals.
 
-    def __init__(self, spark: SparkSession, store_root: str, base_tables_dir: str, totals_dir: str | None = None):
+    The totals follow one stream; other writers' changes enter with the next first batch.
+    """
+
+    def __init__(self, spark: SparkSession, store_root: str, base_tables_dir: str, totals_dir: str | None = None,
+                 stream: str = ""):
         self.spark = spark
         self.store_root = store_root
         self.base_tables_dir = base_tables_dir
         self.totals_dir = totals_dir
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = ReportLog(spark, self.store_root, self.base_tables_dir)
-        ingest_into(spark, batch, store)
+        delivery = ingest_into(spark, batch, store, f"{self.stream}-{batch_id}" if self.stream else None)
         if self.totals_dir:
-            totals = A.vulnerability_totals(A.current_scans(store.read().scans))
-            totals.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                          F.current_timestamp().alias("computed_at"), "*") \
-                .write.mode("append").parquet(self.totals_dir)
+            self.add_totals(store, delivery, batch_id)
+
+    def add_totals(self, store: ReportLog, delivery: str, batch_id: int) -> None:
+        spark = store.spark
+        before = None
+        if store.tables.exists(self.totals_dir) and delivery not in store.held():
+            earlier = spark.read.schema(TOTALS).parquet(self.totals_dir).where(F.col("batch_id") < batch_id)
+            before = earlier.orderBy(F.col("batch_id").desc()).first()
+        if before is None:
+            totals = A.vulnerability_totals(A.current_scans(store.scans()))
+        else:
+            images = materialize(
+                store.reports({delivery}).where("accepted").select("image_name").distinct(), "touched-images")
+            after, without = (
+                A.vulnerability_totals(A.current_scans(store.scans(images, left_out))) for left_out in (None, delivery))
+            names = after.columns
+            change = after.join(without.select(*[F.col(c).alias(f"old_{c}") for c in names]), how="cross")  # two single rows
+            totals = change.select(*[(F.lit(before[c]) + F.col(c) - F.col(f"old_{c}")).alias(c) for c in names])
+        totals.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").coalesce(1) \
+            .write.mode("append").parquet(self.totals_dir)
+
+
+def stream_name(checkpoint: str) -> str:
+    """A name for the stream that keeps its progress in this folder."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
 
 def start_ingest_stream(spark: SparkSession, source: str, store_root: str, base_tables_dir: str,
@@ -84,7 +120,7 @@ def start_ingest_stream(spark: SparkSession, source: str, store_root: str, base_
     """Start the ingest stream; with ``available_now`` it stops once the source is drained."""
     prepare_session(spark)
     writer = report_stream(spark, source, max_files_per_trigger).writeStream \
-        .foreachBatch(IngestBatches(spark, store_root, base_tables_dir, totals_dir)) \
+        .foreachBatch(IngestBatches(spark, store_root, base_tables_dir, totals_dir, stream_name(checkpoint))) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -93,30 +129,21 @@ def start_ingest_stream(spark: SparkSession, source: str, store_root: str, base_
 QUARANTINE = "report_id string, ingested_at timestamp, reject_reason string, raw string"
 
 
-class QuarantineBatches:
-    """foreachBatch handler: append a micro-batch's rejected reports to the quarantine table,
-    skipping report ids already quarantined (redeliveries, or a replayed micro-batch)."""
-
-    def __init__(self, quarantine_dir: str):
-        self.quarantine_dir = quarantine_dir
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prepare_session(spark)
-        rejected = R.quarantine(R.prepare_reports(batch))
-        store = VersionedStore(spark, self.quarantine_dir)
-        if store.exists(self.quarantine_dir):
-            # with a schema, as a first write that failed leaves a folder without files
-            seen = spark.read.schema("report_id string").parquet(self.quarantine_dir)
-            rejected = rejected.join(seen, "report_id", "left_anti")
-        rejected.write.mode("append").parquet(self.quarantine_dir)
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_validation_stream(spark: SparkSession, source: str, quarantine_dir: str, checkpoint: str,
                             max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Start writing the rejected reports of arriving files to ``quarantine_dir``, each report once.
+
+    Reports are parsed where they are read. Only rejected ones move on, to the state that
+    remembers their ids on disk; neither accepted reports nor the quarantine are read again.
+    """
     prepare_session(spark)
-    writer = report_stream(spark, source, max_files_per_trigger).writeStream \
-        .foreachBatch(QuarantineBatches(quarantine_dir)).option("checkpointLocation", checkpoint)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    reports = report_stream(spark, source, max_files_per_trigger).select(*R.ENVELOPE_COLUMNS)
+    rejected = R.quarantine(R.with_identity(R.parse_in_place(reports))).dropDuplicates(["report_id"])
+    writer = rejected.writeStream.format("parquet").option("path", quarantine_dir).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -185,9 +212,6 @@ def stream_validate_reports(spark: SparkSession, tables_dir: str, work_dir: str
     work = work_dir or new_work_dir(spark, "stream-validate")
     q = start_validation_stream(spark, _reports_source(tables_dir), f"{work}/quarantine", f"{work}/checkpoint")
     q.awaitTermination()
-    store = VersionedStore(spark, f"{work}/quarantine")
-    if not store.exists(f"{work}/quarantine"):
-        return spark.createDataFrame([], QUARANTINE)
     return spark.read.schema(QUARANTINE).parquet(f"{work}/quarantine")
 
 
@@ -197,8 +221,8 @@ def stream_vulnerability_totals(spark: SparkSession, tables_dir: str, work_dir:
     q = start_ingest_stream(spark, _reports_source(tables_dir), f"{work}/store", tables_dir,
                             f"{work}/checkpoint", totals_dir=f"{work}/totals")
     q.awaitTermination()
-    totals = spark.read.parquet(f"{work}/totals")
-    return totals.orderBy(F.col("computed_at").desc()).limit(1).drop("batch_id", "computed_at")
+    totals = spark.read.schema(TOTALS).parquet(f"{work}/totals")
+    return totals.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
 
 
 def stream_new_critical_findings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -158,3 +158,19 @@ def test_streams_with_their_own_checkpoints_share_a_store(spark, work_dir):
         assert table_rows(store.read()) == before
         assert store.quarantine().count() == 1
         assert table_rows(store.compact()) == before
+
+
+def test_reports_that_arrive_during_compaction_are_kept(spark, work_dir):
+    # Made-up deliveries: one arrives after the tables were read for the new version.
+    folder = data_dir("sf0.001")
+    store = ReportLog(spark, f"{work_dir}/store", folder)
+    store.append(envelopes(spark, [("early", report("made-up/a:1", image_id="sha256:a"))]))
+    deliveries = store.deliveries()
+    merged = store.read(materialize=True, deliveries=deliveries)
+    store.append(envelopes(spark, [("meanwhile", report("made-up/b:1", image_id="sha256:b"))]))
+    store.commit(merged, deliveries)
+    for _ in range(2):
+        added = store.read().scans.where("was_inserted").collect()
+        assert sorted(s.last_report_id for s in added) == ["early", "meanwhile"]
+        store.compact()
+    assert store.held() == store.deliveries()

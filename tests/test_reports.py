@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from scanfleet.operators import backfill as B
+from scanfleet.functions import json_types as J
 from scanfleet.operators import reports as R
+from scanfleet.sources.tables import read_report_table
+from tests.conftest import data_dir
 from tests.helpers import envelopes, report, scans, vuln
 
 HEX = "a" * 64
@@ -188,7 +191,7 @@ def test_parse_image_refs_distinct_untrimmed(spark):
 def test_report_files_round_trip(spark, work_dir):
     from scanfleet.sources.reports import read_report_files
     docs = {"a.json": report("nginx:1.25", results=[{"Vulnerabilities": [vuln()]}]),
-            "b.json": '{\n  "ArtifactName": "alpine:3.19"\n}\n', "c.json": "not-json"}
+            "b.json": '{\n  "ArtifactName": "alpine:3.19"\n}\n', "c.json": "not-json", "empty.json": ""}
     for name, text in docs.items():
         with open(f"{work_dir}/{name}", "w") as fh:
             fh.write(text)
@@ -196,7 +199,28 @@ def test_report_files_round_trip(spark, work_dir):
     got = {r.report_id.rsplit("/", 1)[-1]: r for r in env.collect()}
     assert {k: r.raw for k, r in got.items()} == docs
     reasons = {r.report_id.rsplit("/", 1)[-1]: r.reject_reason for r in R.validate_reports(env).collect()}
-    assert reasons == {"a.json": None, "b.json": None, "c.json": "invalid_json"}
+    assert reasons == {"a.json": None, "b.json": None, "c.json": "invalid_json", "empty.json": "invalid_json"}
+
+
+def test_a_report_too_large_to_parse_has_its_own_reason(spark, monkeypatch):
+    monkeypatch.setattr(J, "MAX_DOCUMENT_BYTES", 10)  # no test holds a document beyond the real limit
+    rows = [("short", "not-json"), ("long", "not-json at all"), ("valid", report("nginx:1"))]
+    got = {r.report_id: r.reject_reason for r in R.validate_reports(envelopes(spark, rows)).collect()}
+    assert got == {"short": "invalid_json", "long": "report_too_large", "valid": None}
+
+
+def test_large_report_tables_are_parsed_where_they_are_read(spark, work_dir):
+    # As many files as cores and more, with redelivered rows in other files.
+    folder = data_dir("sf0.01")
+    table = spark.read.parquet(f"{folder}/scan_reports.parquet")
+    files = 2 * spark.sparkContext.defaultParallelism
+    table.union(table.limit(30)).repartition(files).write.parquet(f"{work_dir}/scan_reports.parquet")
+    spread = read_report_table(spark, work_dir)
+    counts = R.count_severities(spread)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange RoundRobin" not in plan
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, R.count_severities(table).collect()))
+    assert "Exchange hashpartitioning" in R.count_severities(table)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_report_lines_keep_envelope_fields(spark, work_dir):

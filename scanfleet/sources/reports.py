@@ -28,7 +28,8 @@ def read_report_files(spark: SparkSession, path: str, recursive: bool = True) ->
 
 def _empty_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Empty files with their times. Scans skip them, so they are what a listing has beyond a scan."""
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "report_id string")
+    names = [(name.replace("file:///", "file:/", 1),) for name in files.inputFiles()]  # as in a file's metadata
+    listed = spark.createDataFrame(names, "report_id string")
     scanned = files.select(F.col("_metadata.file_path").alias("report_id"))
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     found = []

@@ -48,7 +48,7 @@ TASK_PAIRS = 1 << 22
 _SALT = 0xA0761D6478BD642F
 #: From here on, libraries differ in which characters they know as letters.
 _LATER_SCRIPTS = regex.compile("[\u0530-\U0010ffff]").search
-_NOT_ONLY_BETWEEN_WORDS = re.compile(r"\s |\A | \Z").search
+_SPACE_AFTER_SPACE = re.compile(r" (?<=\s )").search
 _WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 
 
@@ -95,7 +95,9 @@ class Aligner:
     follows no white space and ends no text.
     """
 
-    def __init__(self, byte_vocabulary: str, piece_model: str):
+    def __init__(self, byte_vocabulary: str, piece_model: str, with_texts: bool = True):
+        """``with_texts`` says whether alignments are written out; counting pairs needs no text."""
+        self.with_texts = with_texts
         with open(byte_vocabulary, encoding="utf-8") as file:
             names = json.load(file)["model"]["vocab"]
         letters = byte_letters()
@@ -169,13 +171,15 @@ class Aligner:
             owner = np.append(owner, np.full(len(a) * len(b), word_of[group]))
         order = np.argsort(owner, kind="stable")
 
-        names = [list(map(str, ids.tolist())) for ids in (first, second)]
-        a, b = (upto.tolist() for upto in uptos)
-        groups = [
-            f"{','.join(names[0][a[g] : a[g + 1]])}|{','.join(names[1][b[g] : b[g + 1]])}" for g in range(len(cuts))
-        ]
-        bounds = np.searchsorted(word_of, np.arange(len(words) + 1)).tolist()
-        self.texts += [";".join(groups[i:j]).encode() for i, j in zip(bounds, bounds[1:])]
+        if self.with_texts:
+            x, y = (list(map(str, ids.tolist())) for ids in (first, second))
+            a, b = (upto.tolist() for upto in uptos)
+            groups = [
+                f"{x[i]}|{y[k]}" if j - i == n - k == 1 else f"{','.join(x[i:j])}|{','.join(y[k:n])}"
+                for i, j, k, n in zip(a, a[1:], b, b[1:])
+            ]
+            bounds = np.searchsorted(word_of, np.arange(len(words) + 1)).tolist()
+            self.texts += [";".join(groups[i:j]).encode() for i, j in zip(bounds, bounds[1:])]
         tokens = [np.bincount(word_of, n, len(words)) for n in (*counts, np.ones(len(cuts)), counts[0] * counts[1])]
         self.stats = np.concatenate((self.stats, np.stack((*tokens, ~good), axis=1).astype(np.int64)))
         new_ends = self.pair_ends[-1] + np.cumsum(np.bincount(owner, minlength=len(words)))
@@ -193,7 +197,8 @@ class Aligner:
             self.forget()
         parts = []
         for text in map(bytes.decode, texts):
-            parts.append([] if not text else _WORD_END.split(text) if _NOT_ONLY_BETWEEN_WORDS(text) else text.split(" "))
+            between_words = text[:1] != " " != text[-1:] and not _SPACE_AFTER_SPACE(text)
+            parts.append([] if not text else text.split(" ") if between_words else _WORD_END.split(text))
         if new := set(chain.from_iterable(parts)).difference(self.numbers):
             self._learn(list(new))
         sizes = np.array(list(map(len, parts)), dtype=np.int64)
@@ -204,8 +209,8 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(byte_vocabulary: str, piece_model: str) -> Aligner:
-    return Aligner(byte_vocabulary, piece_model)
+def _aligner(byte_vocabulary: str, piece_model: str, with_texts: bool) -> Aligner:
+    return Aligner(byte_vocabulary, piece_model, with_texts)
 
 
 # ------------------------------------------------------------ the hash of distinct pairs
@@ -321,7 +326,7 @@ def pair_counts(documents: DataFrame, byte_vocabulary: str, piece_model: str) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, part = _aligner(byte_vocabulary, piece_model), TaskContext.get().partitionId()
+        aligner, part = _aligner(byte_vocabulary, piece_model, False), TaskContext.get().partitionId()
         n_second = np.uint64(len(aligner.second.sizes))
         total = np.zeros(0, dtype="<u8"), np.zeros(0, dtype="<i8")
         steps: list[tuple[np.ndarray, np.ndarray]] = []
@@ -438,7 +443,7 @@ def align_tokens(
             schema = rows.schema
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent, last=last, names=schema.names) -> Iterator[pa.RecordBatch]:
-            aligner, counts = _aligner(byte_vocabulary, piece_model), sent.value
+            aligner, counts = _aligner(byte_vocabulary, piece_model, last), sent.value
             known, forgotten = np.zeros((0, 2), dtype=np.int64), aligner.forgotten
             for batch, texts in text_steps(batches, "text"):
                 words, owner = aligner.words(texts)

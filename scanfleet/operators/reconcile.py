@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scanfleet.functions import json_types as J
 from scanfleet.functions.text import equals_ignore_case, first_non_empty
+from scanfleet.functions.versions import version_key
 from scanfleet.operators.reports import ROOT, finding_array, parse_in_place, with_severity_counts
 from scanfleet.schemas import COUNT_FIELDS
 
@@ -55,6 +56,30 @@ def lookup_findings(scan_ids: DataFrame, scans: DataFrame, severity: str = "", p
         F.when(F.col("items").isNotNull(), F.size("items")).cast("bigint").alias("count"), "items")
 
 
+def upgrade_targets(current: DataFrame) -> DataFrame:
+    """For each package in each current image, the lowest version that clears all its fixable findings.
+
+    A finding may name several fixed versions, one for each release line; the lowest above
+    the installed one counts, or the lowest of all if none is above. The highest of these
+    over a package's findings clears them all.
+    """
+    read = parse_in_place(current.select("image_name", "image_tag", "scan_result"), "scan_result")
+    found = read.select("image_name", "image_tag", finding_array(F.col(ROOT)).alias("f")).select(
+        "image_name", "image_tag", F.inline("f")).where("fixed_version <> ''")
+
+    def keyed(version: Column) -> Column:
+        return F.struct(version_key(version).alias("key"), version.alias("version"))
+
+    fixes = F.transform(F.filter(F.split("fixed_version", r"[,\s]+"), lambda v: v != ""), keyed)
+    found = found.withColumns({"fixes": fixes, "installed": version_key(F.col("pkg_version"))})
+    above = F.array_min(F.filter("fixes", lambda v: v["key"] > F.col("installed")))
+    return found.groupBy("image_name", "image_tag", "pkg_name", "pkg_version").agg(
+        F.max(F.coalesce(above, F.array_min("fixes")))["version"].alias("target_version"),
+        F.count(F.lit(1)).alias("findings"),
+        F.count_if(F.col("severity") == "CRITICAL").alias("critical"),
+        F.array_sort(F.collect_set("cve_id")).alias("cves"))
+
+
 def linked_triples(links: DataFrame, catalog: DataFrame, legacy: DataFrame) -> DataFrame:
     """Distinct (scan_id, cve_id, pkg_name, pkg_version) of the links and the legacy findings."""
     named = links.select("scan_id", F.col("vulnerability_id").alias("id")).join(catalog.select("id", *TRIPLE), "id")

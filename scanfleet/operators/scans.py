@@ -100,6 +100,13 @@ def latest_per_tag(scans: DataFrame) -> DataFrame:
     return first_per_group(scans, ["image_name", "image_tag"], newest_first())
 
 
+def latest_per_tag_narrow(scans: DataFrame) -> DataFrame:
+    """``latest_per_tag`` for use of the reports: only ids and times are ranked, and reports stay where they are
+    as long as the chosen ids can be broadcast."""
+    chosen = latest_per_tag(scans.select("id", "image_name", "image_tag", "created_at")).select("id")
+    return scans.join(chosen, "id", "left_semi")
+
+
 def day_bucket(ts: Column) -> Column:
     return F.date_trunc("day", ts)
 

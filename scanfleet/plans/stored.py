@@ -333,3 +333,8 @@ def remediation_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rescans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exposure.preview_rescans(*_all_tables(spark, tables_dir))
+
+
+def upgrade_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version to upgrade each package of each current image to."""
+    return reconcile.upgrade_targets(S.latest_per_tag_narrow(_scans(spark, tables_dir)))

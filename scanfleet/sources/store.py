@@ -19,6 +19,8 @@ from scanfleet.schemas import CATALOG_COLUMNS, LINK_COLUMNS
 from scanfleet.sources.tables import Store
 
 MARKER = "_COMMITTED"
+#: Columns that single scans are looked up by. Row groups are sorted by image, which leaves these scattered.
+LOOKED_UP = ["id", "image_tag"]
 SCANS, CATALOG, LINKS, QUARANTINE = "scans", "catalog", "links", "quarantine"
 
 
@@ -88,7 +90,10 @@ class VersionedStore:
             quarantine.write.parquet(self.path(v, QUARANTINE))
         for name, table in (extra or {}).items():
             table.write.parquet(self.path(v, name))
-        store.scans.sortWithinPartitions("image_name", "image_tag", "created_at").write.parquet(self.path(v, SCANS))
+        writer = store.scans.sortWithinPartitions("image_name", "image_tag", "created_at").write
+        for column in LOOKED_UP:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer.parquet(self.path(v, SCANS))
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/{MARKER}")).close()
         return v

@@ -5,12 +5,26 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from scanfleet.functions.versions import version_key
+from scanfleet.operators import reconcile
+from scanfleet.operators.scans import latest_per_tag_narrow
 from scanfleet.plans import ingest as P
 from scanfleet.plans import stored
-from scanfleet.sources.tables import read_catalog, read_legacy_findings, read_links, read_report_table, read_scans
+from scanfleet.sources.store import VersionedStore
+from scanfleet.sources.tables import (
+    Store,
+    read_catalog,
+    read_legacy_findings,
+    read_links,
+    read_report_table,
+    read_scans,
+    read_store,
+)
 from tests import brute_force as BF
 from tests.conftest import data_dir, norm, rows_of
+from tests.helpers import report, scans, vuln
 
 SCALES = ["sf0.01", "odd"]
 
@@ -115,5 +129,38 @@ def test_summaries_without_scans(spark):
     assert [tuple(r) for r in rows] == [("fleet", "", 0, 0, [], [])]
 
 
+def test_versions_sort_as_packages_do(spark):
+    versions = ["1.0~rc1", "1.0", "1.0-1", "1.0.1", "1.2", "1.10", "2.36-9+deb12u4", "2.36-9+deb12u10", "1:0.1"]
+    rows = spark.createDataFrame([(v,) for v in reversed(versions)], "v string")
+    assert [r.v for r in rows.orderBy(version_key(rows.v)).collect()] == versions
+
+
+def test_upgrade_targets(spark):
+    # Made-up reports: one package with fixes on two release lines, one without a fix, and an old scan.
+    found = [vuln("CVE-1", "a", "1.9", "1.10"), vuln("CVE-2", "a", "1.9", "1.8.5, 1.12, 2.0", sev="CRITICAL"),
+             vuln("CVE-3", "a", "1.9"), vuln("CVE-4", "b", "1"), vuln("CVE-5", "c", "3", "2")]
+    old = report("app", results=[{"Vulnerabilities": [vuln("CVE-9", "old", "1", "2")]}])
+    sc = scans(spark, [("1", "app", "x", "", old, 0), ("2", "app", "x", "", report("app", results=[{"Vulnerabilities": found}]), 1)])
+    got = sorted(tuple(r) for r in reconcile.upgrade_targets(latest_per_tag_narrow(sc)).collect())
+    assert got == [("app", "x", "a", "1.9", "1.12", 2, 1, ["CVE-1", "CVE-2"]), ("app", "x", "c", "3", "2", 1, 0, ["CVE-5"])]
+
+
+def test_a_lookup_reads_few_of_the_written_scans(spark, work_dir):
+    folder = data_dir("sf0.01")
+    store = VersionedStore(spark, work_dir)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("parquet.block.size", str(64 * 1024))  # small row groups, as the table is small
+    try:
+        base = read_store(spark, folder)
+        written = store.read(store.commit(Store(base.scans.coalesce(1), base.catalog, base.links)))
+    finally:
+        conf.unset("parquet.block.size")
+    some = base.scans.orderBy("id").first()
+    for lookup in (written.scans.where(F.col("id") == some.id), written.scans.where(F.col("image_name") == some.image_name)):
+        assert some.id in {r.id for r in lookup.collect()}
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < base.scans.count() / 2
+
+
 def rows_of_one(row):
     return tuple(norm(x) for x in row[2:])

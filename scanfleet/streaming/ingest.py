@@ -71,7 +71,7 @@ class IngestBatches:
     batch reads all scans once. A batch that runs again after a failure finds its own
     delivery by name, so it leaves it out as before and comes to the same totals.
 
-    The totals follow one stream; other writers' changes enter with the next first batch.
+    The totals follow one stream; what other writers change after its first batch is not in them.
     """
 
     def __init__(self, spark: SparkSession, store_root: str, base_tables_dir: str, totals_dir: str | None = None,

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from scanfleet.llm.textblocks import text_steps
+from scanfleet.llm.textblocks import map_batches, text_steps
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,7 +133,7 @@ def _append(df: DataFrame, source: str, convert, made: dict[str, tuple[T.DataTyp
             arrays = [pa.array(column, type=t) for column, (_, t) in zip(columns, made.values())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *arrays], [*kept, *made])
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def encode_texts(

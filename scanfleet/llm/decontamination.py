@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanfleet.llm.textblocks import TextBlock, byte_set, covered, text_steps, window_hashes
+from scanfleet.llm.textblocks import TextBlock, byte_set, column, covered, map_batches, text_steps, window_hashes
 from scanfleet.session import materialize
 
 BLOCK_WORDS = 1_000_000
@@ -146,7 +146,7 @@ def _mark(df: DataFrame, text: str, index: PassageIndex, names: tuple[str, str,
             ]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def unused_names(df: DataFrame) -> tuple[str, str, str]:
@@ -170,7 +170,7 @@ def find_benchmark_passages(
     texts have no words. Ids are given as sorted strings; an item without an id marks
     words, but isn't listed. Without items nothing is marked.
     """
-    documents = df.select(F.col(text).alias("text"))
+    documents = df.select(column(text).alias("text"))
     made = dict(zip(names, (F.lit(0).cast("long"), F.array().cast(SPANS), F.array().cast("array<string>"))))
     marked = df.drop(*names).withColumns(made)
     marked = marked.to(T.StructType([T.StructField(f.name, f.dataType, True) for f in marked.schema.fields]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanfleet.llm.textblocks import TextBlock, byte_set, covered, mix, repeated, text_steps, window_hashes
+from scanfleet.llm.textblocks import TextBlock, byte_set, column, covered, mix, repeated, text_steps, window_hashes
 from scanfleet.session import materialize
 
 SYMBOLS = byte_set(b"#*$%&|<>")
@@ -121,9 +121,10 @@ def judge(measured: DataFrame, verdicts: DataFrame, host: str, rules: Rules) ->
 
 def keep_documents(df: DataFrame, text: str, host: str, rules: Rules) -> DataFrame:
     """The rows of ``df``, unchanged, that neither fail themselves nor come from a rejected host."""
-    verdicts = rejected_hosts(measure_documents(df, text, [host], rules), host, rules)
+    hosts = df.select(column(host).alias("host"), column(text).alias("text"))
+    verdicts = rejected_hosts(measure_documents(hosts, "text", ["host"], rules), "host", rules)
     verdicts = materialize(verdicts, "rejected-hosts")  # so that their size is known before the texts move
-    others = F.struct(*(c for c in df.columns if c != text)).alias("others")  # no name clashes in there
-    measured = measure_documents(df.select(others, F.col(text).alias("text")), "text", ["others", "text"], rules)
-    kept = judge(measured, verdicts, f"others.{host}", rules).where("kept")
+    others = F.struct(*(column(c) for c in df.columns if c != text)).alias("others")  # no name clashes in there
+    measured = measure_documents(df.select(others, column(text).alias("text")), "text", ["others", "text"], rules)
+    kept = judge(measured, verdicts, f"others.`{host}`", rules).where("kept")
     return kept.select(*(F.col("text").alias(text) if c == text else f"others.`{c}`" for c in df.columns))

@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanfleet.llm.textblocks import column
+
 ROUNDS = 8
 #: Tries to step from a pseudonym that is no valid value to one that is. For dates and
 #: social security numbers, fewer than one value in fifty is not valid.
@@ -187,7 +189,8 @@ def pseudonymize(df: DataFrame, key: str, text: str = "text", count: str | None
     numbers with a wrong checksum or impossible dates, are left as they are.
     """
     any_shape = f"{_EDGE_BEFORE}(?:{'|'.join(SHAPES.values())}){_EDGE_AFTER}"
-    value = F.col(text)
+    value = column(text)
+    hidden = "_" * max(map(len, df.columns)) + "found"  # longer than any column's name
 
     def replacement(found: Column) -> Column:
         def choose(rest: Column, kind: str) -> Column:
@@ -200,10 +203,10 @@ def pseudonymize(df: DataFrame, key: str, text: str = "text", count: str | None
     pieces = F.split(value, any_shape, -1)
     new_text = F.concat_ws(
         "",
-        F.flatten(F.zip_with(pieces, F.col("_found"), lambda a, b: F.array(a, F.coalesce(b["new"], b["old"], F.lit(""))))),
+        F.flatten(F.zip_with(pieces, F.col(hidden), lambda a, b: F.array(a, F.coalesce(b["new"], b["old"], F.lit(""))))),
     )
     hits = F.when(value.rlike(any_shape), pairs)
     names = [c for c in df.columns if c != count]
-    kept = [F.when(F.col("_found").isNull(), value).otherwise(new_text).alias(c) if c == text else F.col(c) for c in names]
-    changed = F.coalesce(F.size(F.filter("_found", lambda f: f["new"].isNotNull())), F.lit(0)).cast("long")
-    return df.withColumn("_found", hits).select(*kept, *([changed.alias(count)] if count else []))
+    kept = [F.when(F.col(hidden).isNull(), value).otherwise(new_text).alias(c) if c == text else column(c) for c in names]
+    changed = F.coalesce(F.size(F.filter(hidden, lambda f: f["new"].isNotNull())), F.lit(0)).cast("long")
+    return df.withColumn(hidden, hits).select(*kept, *([changed.alias(count)] if count else []))

@@ -86,7 +86,7 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = host_rules.Rules()
     documents = read_table(spark, tables_dir, "documents", ["doc_id", "source", "text"])
     measured = materialize(host_rules.measure_documents(documents, "text", ["doc_id", "source"], rules), "quality")
-    verdicts = host_rules.rejected_hosts(measured, "source", rules)
+    verdicts = materialize(host_rules.rejected_hosts(measured, "source", rules), "rejected-hosts")  # so that their size is known
     return host_rules.judge(measured, verdicts, "source", rules).select("doc_id", *host_rules.MEASURES, "base_failed", "kept")
 
 

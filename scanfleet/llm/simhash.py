@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanfleet.llm.components import connected_components, smallest_root
-from scanfleet.llm.textblocks import text_steps
+from scanfleet.llm.textblocks import column, text_steps
 from scanfleet.session import materialize
 
 SEED = 42
 MAX_DISTANCE = 3
 #: Members of one key that are compared directly; more are looked up by flipped bits.
-DIRECT = 4096
+DIRECT = 32_768
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -49,21 +49,23 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > last, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(df: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row; a null text counts as empty."""
-    schema = T.StructType([df.schema[doc_id], T.StructField("fingerprint", T.LongType())])
+def fingerprints(df: DataFrame, text: str, shingle_words: int) -> DataFrame:
+    """``df`` with the ``fingerprint`` (long) of every text in its place; a null text counts as empty."""
+    others = [f for f in df.schema if f.name != text]
+    schema = T.StructType([*others, T.StructField("fingerprint", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_steps(batches, text):
             made = pa.array([fingerprint(t, shingle_words) for t in texts], type=pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(doc_id), made], [doc_id, "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), made], schema.names)
 
-    return df.select(doc_id, text).mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)
 
 
-def _flips(distance: int) -> np.ndarray:
-    """All values with exactly ``distance`` bits set, by flipping one more bit each time."""
+def _flips(distance: int, free: np.uint64) -> np.ndarray:
+    """All values with exactly ``distance`` of the ``free`` bits set, by flipping one more bit each time."""
     one = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    one = one[(one & free) > 0]
     found = np.zeros(1, dtype=np.uint64)
     for _ in range(distance):
         found = np.unique((found[:, None] ^ one).ravel())
@@ -75,9 +77,10 @@ def forest(values: np.ndarray) -> list[tuple[int, int]]:
     """Links within ``MAX_DISTANCE`` bits that connect all values which such links connect.
 
     There are fewer links than values. Up to ``DIRECT`` values are compared directly.
-    Among more, neighbours are looked up by flipping bits, nearest first, and only for
-    values outside the largest component so far: any link still missing has such an
-    end. The work so grows in proportion to the members of a key, not their pairs.
+    Among more, neighbours are looked up by flipping bits that not all values share,
+    nearest first, and only for values outside the largest component so far: any link
+    still missing has such an end. The work so grows in proportion to the members of a
+    key, not their pairs.
     """
     values = np.unique(values)
     n = len(values)
@@ -102,10 +105,11 @@ def forest(values: np.ndarray) -> list[tuple[int, int]]:
             for j in near[smallest_root(root, near + i + 1) != find(i)] if len(near) else ():
                 link(i, int(j) + i + 1)
         return links
+    free = np.bitwise_or.reduce(values ^ values[0])
     for distance in range(1, MAX_DISTANCE + 1):
         roots = smallest_root(root, np.arange(n))
         outside = np.flatnonzero(roots != np.bincount(roots).argmax())
-        for flip in _flips(distance):
+        for flip in _flips(distance, free):
             other = values[outside] ^ flip
             at = np.minimum(np.searchsorted(values, other), n - 1)
             for i, j in zip(outside[values[at] == other], at[values[at] == other], strict=True):
@@ -122,8 +126,11 @@ def links_of(distinct: DataFrame) -> DataFrame:
         for left_out in (0, *(1 << bit for bit in range(32))):
             kind = half * 33 + left_out.bit_length()
             keys.append(own.bitwiseAND(F.lit(0xFFFFFFFF ^ left_out)).bitwiseOR(F.lit(kind << 32)))
+    # few bytes each, but many keys: spread over all tasks before they are multiplied
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = (
-        distinct.select(value, F.explode(F.array(*keys)).alias("key"))
+        distinct.repartition(tasks, "fingerprint")
+        .select(value, F.explode(F.array(*keys)).alias("key"))
         .groupBy("key")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
@@ -141,6 +148,13 @@ def links_of(distinct: DataFrame) -> DataFrame:
     return groups.mapInArrow(run, "a long, b long").distinct()
 
 
+def component_roots(distinct: DataFrame) -> DataFrame:
+    """``distinct``, one row per fingerprint, with the ``root`` of the component each is in."""
+    components = connected_components(links_of(distinct.select("fingerprint")))
+    found = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return found.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
 
@@ -148,25 +162,28 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     included. Equal fingerprints are linked, those of texts without words as well. A
     null id keeps its row; it is no component's id unless nothing else is there.
     """
-    documents = materialize(fingerprints(df, doc_id, text, shingle_words), "fingerprints")
-    distinct = documents.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id"))
-    components = connected_components(links_of(distinct.select("fingerprint")))
-    roots = (
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    rows = df.select(column(doc_id).alias("id"), column(text).alias("text"))
+    documents = materialize(fingerprints(rows, "text", shingle_words), "fingerprints")
+    roots = component_roots(documents.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     named = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_fingerprint = roots.join(named, "root").select("fingerprint", "component_id")
-    return documents.join(by_fingerprint, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    return documents.join(by_fingerprint, "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component_id")
 
 
 def keep_first(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id.
 
-    Of rows with equal ids one stays. Rows without an id can't be told apart by it and
-    all stay.
+    Rows are told apart by id and text, so different texts that share an id, or have none,
+    are judged each by itself. Null ids come last, and of equal rows one stays.
     """
-    found = near_duplicates(df, doc_id, text, shingle_words)
-    firsts = found.where(F.col(doc_id) == F.col("component_id")).select(doc_id)
-    named = df.join(firsts, doc_id, "left_semi").dropDuplicates([doc_id])
-    return named.select(*df.columns).unionByName(df.where(F.col(doc_id).isNull()))
+    identity = {"id": column(doc_id), "digest": F.md5(F.coalesce(column(text), F.lit("")))}
+    rows = df.select(*(c.alias(name) for name, c in identity.items()), column(text).alias("text"))
+    documents = materialize(fingerprints(rows, "text", shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest"))
+    roots = component_roots(documents.groupBy("fingerprint").agg(first.alias("first")))
+    firsts = roots.groupBy("root").agg(F.min("first").alias("first")).select("first.id", "first.digest")
+    row = F.struct(*map(column, df.columns)).alias("row")  # no name clashes in there
+    kept = df.select(row, *(c.alias(name) for name, c in identity.items())).alias("d").join(
+        firsts.alias("f"), F.col("d.id").eqNullSafe(F.col("f.id")) & (F.col("d.digest") == F.col("f.digest")), "left_semi"
+    )
+    return kept.dropDuplicates(["id", "digest"]).select("row.*")

@@ -7,13 +7,14 @@ step inside a task: the texts are joined with a separator, and words, their
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 STEP_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -29,6 +30,18 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def map_batches(
+    df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType
+) -> DataFrame:
+    """``df.mapInArrow`` for columns of any name; by itself it finds none with a dot."""
+    names = df.columns
+
+    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return run(pa.RecordBatch.from_arrays(batch.columns, names) for batch in batches)
+
+    return df.toDF(*(f"c{i}" for i in range(len(names)))).mapInArrow(renamed, schema)
+
+
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A lookup table that is true for the given byte values."""
     table = np.zeros(256, dtype=bool)

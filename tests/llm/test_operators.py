@@ -279,6 +279,32 @@ def test_secrets_without_digits_are_told_from_long_words(spark):
     assert got == {keys[0]: True, keys[-1]: True, "governmentcharacter": False}
 
 
+def test_odd_columns_and_ids(spark, documents):
+    odd = documents.select("doc_id", "text", "source", F.lit("a").alias("_found"), F.lit("b").alias("site.name"), F.lit("c").alias("digest"))
+    n = odd.count()
+    items = spark.createDataFrame([("i", made_up_texts()[0])], "item_id string, text string")
+    results = [
+        pseudonyms.pseudonymize(odd, "key"),
+        simhash.keep_first(odd),
+        host_rules.keep_documents(odd, "text", "source", host_rules.Rules()),
+        decontamination.find_benchmark_passages(odd, items),
+        byte_bpe.encode_texts(odd, RANKS),
+    ]
+    for result in results:
+        assert result.columns[:6] == odd.columns
+        rows = result.collect()
+        assert 0 < len(rows) <= n and {(r["_found"], r["site.name"], r["digest"]) for r in rows} == {("a", "b", "c")}
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    texts = made_up_texts()
+    long_ones = [t for t in texts[:30] if len(t.split()) > 50]
+    a, b, c = long_ones[:3]
+    rows = [(1, a), (1, b), (2, a), (None, c), (None, c), (None, a), (3, None), (3, "")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, a), (1, b), (0, c), (3, "")])
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(271 * 270).select(pseudonyms.permute(F.col("id"), 271, 270, "key").alias("p"))
     assert numbers.distinct().count() == 271 * 270

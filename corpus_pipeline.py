@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfleet.llm import byte_bpe, decontamination, host_rules, pseudonyms, queries, simhash
+from scanfleet.llm.textblocks import column
 from scanfleet.session import materialize
 from scanfleet.sources.tables import read_table, table_path
 
@@ -29,7 +30,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     items = read_table(spark, sf_dir, "benchmark", ["item_id", "text"])
     names = decontamination.unused_names(docs)
     found = decontamination.find_benchmark_passages(docs, items, names=names)
-    return found.where(F.size(names[1]) == 0).select(*docs.columns)
+    return found.where(F.size(names[1]) == 0).select(*map(column, docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

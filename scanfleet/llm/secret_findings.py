@@ -32,7 +32,8 @@ MAX_LABELLED = 20_000
 NEIGHBOURHOOD = 40
 PATH_SLOTS, WORD_SLOTS = 8, 24
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Signs of equality only end a value, so the name in ``NAME=value`` is a neighbour of the value.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 _WORD = re.compile(r"[^\W\d_]{2,}")
 _CLASSES = str.maketrans(
     "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-", "a" * 26 + "A" * 26 + "0" * 10 + "-" * 5
@@ -121,8 +122,14 @@ def train(labelled: DataFrame, rank_file: str, seed: int = 7) -> RandomForestCla
     Of more than ``MAX_LABELLED`` findings, those with the smallest hashes are used.
     Findings without a value or a label are left out.
     """
+    columns = ["value", "path", "before", "after", F.col("is_secret").cast("int").alias("is_secret")]
     used = labelled.dropna(subset=["value", "is_secret"]).where("value <> ''").fillna("", ["path", "before", "after"])
-    used = used.orderBy(F.xxhash64("value", "path", "before", "after"), "value").limit(MAX_LABELLED)
+    used = materialize(used.select(*columns, F.xxhash64("value", "path", "before", "after").alias("place")), "labelled")
+    # thinned by hash to about twice what is used, so that no task is sent that many rows by every other
+    share = min(1.0, 2 * MAX_LABELLED / max(used.count(), 1))
+    if share < 1:
+        used = used.where(F.col("place") < int((2 * share - 1) * 2**63))
+    used = used.orderBy("place", "value").limit(MAX_LABELLED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dictionary = _dictionary(rank_file)
@@ -131,9 +138,8 @@ def train(labelled: DataFrame, rank_file: str, seed: int = 7) -> RandomForestCla
             made = [pa.array(rows, pa.list_(pa.float64())), batch.column("is_secret").cast(pa.float64())]
             yield pa.RecordBatch.from_arrays(made, ["features", "label"])
 
-    columns = ["value", "path", "before", "after", F.col("is_secret").cast("int").alias("is_secret")]
     # written once, as fitting reads the rows several times
-    rows = materialize(used.select(*columns).mapInArrow(run, "features array<double>, label double"), "labelled-findings")
+    rows = materialize(used.drop("place").mapInArrow(run, "features array<double>, label double"), "labelled-findings")
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed)
     return forest.fit(rows.select(array_to_vector("features").alias("features"), "label"))
 

@@ -263,7 +263,9 @@ def test_every_phone_number_gets_a_pseudonym(spark):
     assert len({new[0] for new in numbers}) == 10
 
 
-def test_secrets_without_digits_are_told_from_long_words(spark):
+@pytest.mark.parametrize("most", [20_000, 250])
+def test_secrets_without_digits_are_told_from_long_words(spark, monkeypatch, most):
+    monkeypatch.setattr(secret_findings, "MAX_LABELLED", most)
     # Made-up keys, none of which was ever in use.
     pick = random.Random(3)
     parts = ["inter", "nation", "under", "standing", "develop", "ment", "character", "govern", "program", "question"]
@@ -279,6 +281,17 @@ def test_secrets_without_digits_are_told_from_long_words(spark):
     assert got == {keys[0]: True, keys[-1]: True, "governmentcharacter": False}
 
 
+def test_the_name_of_a_value_is_no_part_of_it(spark):
+    # Made-up keys, none of which was ever in use.
+    text = "export SERVICE_ACCESS_KEY=abcdEFGH1234abcdEFGH\ntoken=0123456789abcdef0123== end"
+    found = secret_findings.find_candidates(
+        spark.createDataFrame([(1, "", text)], "doc_id int, path string, text string"), RANKS, "doc_id", "path", "text"
+    )
+    assert [r.value for r in found.orderBy("start").collect()] == [
+        "SERVICE_ACCESS_KEY", "abcdEFGH1234abcdEFGH", "0123456789abcdef0123=="
+    ]
+
+
 def test_odd_columns_and_ids(spark, documents):
     odd = documents.select("doc_id", "text", "source", F.lit("a").alias("_found"), F.lit("b").alias("site.name"), F.lit("c").alias("digest"))
     n = odd.count()

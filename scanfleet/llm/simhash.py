@@ -129,7 +129,7 @@ def links_of(distinct: DataFrame) -> DataFrame:
     # few bytes each, but many keys: spread over all tasks before they are multiplied
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = (
-        distinct.repartition(tasks, "fingerprint")
+        distinct.repartition(tasks)
         .select(value, F.explode(F.array(*keys)).alias("key"))
         .groupBy("key")
         .agg(F.collect_list("fingerprint").alias("members"))

@@ -42,15 +42,25 @@ from scanfleet.sources.tables import (
 )
 
 
+#: Bytes of files in a micro-batch that is not limited by their number.
+BATCH_BYTES = 1 << 30
+
+
 def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Envelope rows of the Parquet files under the folder ``source``, as a stream.
 
     ``source`` may also name a single Parquet file; its folder is then watched
     for files of that name only.
+
+    Every micro-batch runs the same jobs, each with a task per shuffle partition, however few
+    reports it holds. A backlog of many files is therefore read with ``max_files_per_trigger``
+    None: a micro-batch then takes files up to ``BATCH_BYTES``, which all cores share.
     """
     reader = spark.readStream.schema(REPORT_ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -219,7 +229,7 @@ def stream_vulnerability_totals(spark: SparkSession, tables_dir: str, work_dir:
     """Fleet totals kept current per micro-batch; returns the totals after the last one."""
     work = work_dir or new_work_dir(spark, "stream-totals")
     q = start_ingest_stream(spark, _reports_source(tables_dir), f"{work}/store", tables_dir,
-                            f"{work}/checkpoint", totals_dir=f"{work}/totals")
+                            f"{work}/checkpoint", max_files_per_trigger=None, totals_dir=f"{work}/totals")
     q.awaitTermination()
     totals = spark.read.schema(TOTALS).parquet(f"{work}/totals")
     return totals.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")

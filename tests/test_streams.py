@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from scanfleet.operators import analytics as A
 from scanfleet.plans import ingest as P
 from scanfleet.plans import stored
 from scanfleet.sources.report_log import ReportLog
 from scanfleet.sources.tables import read_report_table
 from scanfleet.streaming import ingest as S
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 from tests.helpers import envelopes, report, vuln
 
 
@@ -24,6 +26,10 @@ def _deliver(spark, df_rows, schema, folder):
         os.link(f"{staging}/{name}", f"{folder}/{i:03d}.parquet")
 
 
+def _micro_batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
+
+
 def test_quarantine_keeps_one_row_per_rejected_report(spark, work_dir):
     # Made-up deliveries: one rejected report is delivered again in a later file.
     env = envelopes(spark, [("good", report("nginx:1")), ("bad", "not-json", 1), ("blank", report(""), 2)])
@@ -77,3 +83,29 @@ def test_alerts_name_the_earliest_report_of_a_new_critical_finding(spark, work_d
         S.start_critical_findings_stream(spark, f"{work_dir}/inbox", found, checkpoint).awaitTermination()
         alerts = S.new_critical_findings(spark, found, folder).collect()
         assert [(a.cve_id, a.report_id, a.image_tag) for a in alerts] == [("CVE-NEW", "first", "1")]
+
+
+@pytest.mark.parametrize("job", [
+    S.stream_vulnerability_totals,
+])
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, work_dir, job):
+    folder, tables = data_dir("sf0.001"), f"{work_dir}/tables"
+    os.makedirs(tables)
+    for name in os.listdir(folder):
+        if name != "scan_reports.parquet":
+            os.symlink(f"{folder}/{name}", f"{tables}/{name}")
+    reports = read_report_table(spark, folder)
+    rows = reports.limit(9).collect()
+    _deliver(spark, [rows[0::3], rows[1::3], rows[2::3]], reports.schema, f"{tables}/scan_reports.parquet")
+    job(spark, tables, f"{work_dir}/job")
+    assert _micro_batches(f"{work_dir}/job/checkpoint") == 1
+
+
+def test_a_backlog_is_split_by_its_bytes(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(S, "BATCH_BYTES", 1)
+    env = envelopes(spark, [("a", "not-json"), ("b", "{"), ("c", report(""))])  # made-up broken reports
+    _deliver(spark, [[row] for row in env.collect()], env.schema, f"{work_dir}/inbox")
+    S.start_validation_stream(spark, f"{work_dir}/inbox", f"{work_dir}/quarantine", f"{work_dir}/ckpt",
+                              max_files_per_trigger=None).awaitTermination()
+    assert _micro_batches(f"{work_dir}/ckpt") == 3
+    assert spark.read.parquet(f"{work_dir}/quarantine").count() == 3

@@ -220,7 +220,8 @@ def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 def stream_validate_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validate streamed reports and return the quarantine once the stream is drained."""
     work = work_dir or new_work_dir(spark, "stream-validate")
-    q = start_validation_stream(spark, _reports_source(tables_dir), f"{work}/quarantine", f"{work}/checkpoint")
+    q = start_validation_stream(spark, _reports_source(tables_dir), f"{work}/quarantine", f"{work}/checkpoint",
+                                max_files_per_trigger=None)
     q.awaitTermination()
     return spark.read.schema(QUARANTINE).parquet(f"{work}/quarantine")
 

@@ -212,7 +212,8 @@ def stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     """Stream the delivered reports into a new store on top of the stored tables; return the
     written scans with link counts once the stream is drained."""
     work = work_dir or new_work_dir(spark, "stream-ingest")
-    q = start_ingest_stream(spark, _reports_source(tables_dir), f"{work}/store", tables_dir, f"{work}/checkpoint")
+    q = start_ingest_stream(spark, _reports_source(tables_dir), f"{work}/store", tables_dir, f"{work}/checkpoint",
+                            max_files_per_trigger=None)
     q.awaitTermination()
     return written_scans(ReportLog(spark, f"{work}/store", tables_dir))
 

@@ -241,5 +241,5 @@ def stream_new_critical_findings(spark: SparkSession, tables_dir: str, work_dir:
     """Critical findings that the delivered reports bring to images that did not have them."""
     work = work_dir or new_work_dir(spark, "stream-critical")
     start_critical_findings_stream(spark, _reports_source(tables_dir), f"{work}/findings",
-                                   f"{work}/checkpoint").awaitTermination()
+                                   f"{work}/checkpoint", max_files_per_trigger=None).awaitTermination()
     return new_critical_findings(spark, f"{work}/findings", tables_dir)

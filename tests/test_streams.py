@@ -89,6 +89,7 @@ def test_alerts_name_the_earliest_report_of_a_new_critical_finding(spark, work_d
     S.stream_vulnerability_totals,
     S.stream_validate_reports,
     S.stream_ingest,
+    S.stream_new_critical_findings,
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, work_dir, job):
     folder, tables = data_dir("sf0.001"), f"{work_dir}/tables"

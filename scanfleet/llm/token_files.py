Token files (op6_token_files): read them without shuffling the token ids

Symptom: Writing and reading back the token ids of 0.51 GB of documents wrote and read 1171 MB of shuffle data.
Evidence: 563 MB were texts being sorted by id, as the files need. The other 608 MB were all token ids, shuffled only to join each segment with the number of ids before it: 323 narrow rows, whose size Spark had overestimated.
Fix: These rows are written first, so Spark knows their size and sends them to the files. There is one row for about a million ids; beyond Spark's own broadcast limit, the join shuffles as before.
Effect: at 0.6 GB of input CPU 479 -> 503 s, shuffle 1.39 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2719 -> 2599 s, shuffle 13.86 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 19.43 -> 19.43 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 226 -> 256 s, shuffle 0.42 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 
 from scanfleet.llm.linear_bpe import byte_letters
 from scanfleet.llm.textblocks import text_steps
+from scanfleet.session import materialize
 
 BLOCK = 256
 #: The share of a block's values that the packed width holds.
@@ -225,6 +226,9 @@ def read_token_files(spark: SparkSession, path: str, doc_id: str = "doc_id") ->
     starts = files.select("part", "segment", within.alias("within"))
     starts = starts.join(sizes.select("part", before.alias("before")), "part")
     starts = starts.select("part", "segment", (F.col("before") + F.col("within")).alias("start"))
+    # One narrow row for each segment. They are written first: Spark then knows how few they are, and sends
+    # them to the files instead of shuffling the token ids.
+    starts = materialize(starts, "segment-starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,5 +243,4 @@ def read_token_files(spark: SparkSession, path: str, doc_id: str = "doc_id") ->
 
     result = T.StructType().add(doc_id, files.schema["doc_ids"].dataType.elementType)
     result = result.add("start", "long").add("n_tokens", "long").add("token_ids", "binary")
-    # the starts are narrow, one row for each segment; Spark chooses how to join them by their size
     return files.join(starts, ["part", "segment"]).select("start", "doc_ids", "lengths", "data").mapInArrow(run, result)

@@ -182,6 +182,21 @@ def test_token_files(spark, documents, work_dir):
         start += len(ids)
 
 
+def test_token_files_are_read_without_a_shuffle_of_ids(spark, work_dir):
+    # Made-up documents, some without an id, with the same id, or without a text.
+    rows = [(i // 2 if i % 5 else None, f"w{i} " * 500 if i % 3 else None) for i in range(60)]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), f"{work_dir}/ids", WORDS, 2)
+    back = token_files.read_token_files(spark, f"{work_dir}/ids")
+    assert "Exchange hashpartitioning" not in back._jdf.queryExecution().executedPlan().toString()
+    found, start = sorted(back.collect(), key=lambda row: row.start), 0
+    ids = [row.doc_id for row in found]
+    assert ids == sorted((i for i, _ in rows), key=lambda i: (i is not None, i))
+    for row in found:
+        assert (row.start, row.n_tokens) == (start, len(row.token_ids) // 4)
+        start += row.n_tokens
+    assert sum(row.n_tokens == 1 for row in found) == 20
+
+
 def test_words_with_combining_marks_keep_their_ids():
     encoder = token_files.WordEncoder(WORDS)
     marks = [f"{letter}{mark}" for letter in "TWYHJAEtwyhjae" for mark in "\u0308\u030a\u0331\u030c\u0301"]

@@ -90,18 +90,23 @@ def preview_rescans(scans: DataFrame, links: DataFrame, catalog: DataFrame, lega
     named = links.select("scan_id", F.col("vulnerability_id").alias("id"), severity, "fixed_version").join(
         catalog.select("id", *triple), "id").drop("id")
     found = named.unionByName(legacy.select("scan_id", severity, "fixed_version", *triple))
-    found = found.groupBy("scan_id", *triple).agg(F.max(values).alias("values"))
-    times = scans.select(F.col("id").alias("scan_id"), F.struct("created_at", "id").alias("time"))
-    known = found.join(times, "scan_id").groupBy(*triple).agg(F.max(F.struct("time", "values")).alias("known"))
     current = latest_per_tag(scans.select("id", "image_name", "image_tag", "created_at")).select(
-        F.col("id").alias("scan_id"), "image_name", "image_tag", F.struct("created_at", "id").alias("time"))
-    # written once, as both kinds of change start from them
-    own = materialize(current.join(found, "scan_id"), "current-findings")
+        F.col("id").alias("scan_id"), F.struct("image_name", "image_tag", F.struct("created_at", "id").alias("time")).alias("current"))
+    times = scans.groupBy(F.col("id").alias("scan_id")).agg(F.max(F.struct("created_at", "id")).alias("time"))
+    # dealt by scan and sorted once, for the grouping, the numbers and the join
+    package = ["scan_id", "pkg_name", "pkg_version"]
+    found = found.repartition("scan_id").groupBy(*package, "cve_id").agg(F.max(values).alias("values"))
+    found = found.withColumn("n", F.row_number().over(Window.partitionBy(*package).orderBy("cve_id")))
+    # written once, as what is known and both kinds of change start from them
+    found = materialize(found.join(times.join(current, "scan_id", "left"), "scan_id"), "dated-findings")
+    known = materialize(found.groupBy(*triple).agg(F.max(F.struct("time", "values")).alias("known")), "known-findings")
+    own = found.where("current is not null").select("scan_id", "current.*", *triple, "values", "n")
     newer = F.col("known.time") > F.col("time")
-    changed = own.join(known, triple).where(newer & (F.col("known.values") != F.col("values")))
-    scan = ["scan_id", "image_name", "image_tag", "time"]
-    packages = own.where("pkg_version <> ''").select(*scan, "pkg_name", "pkg_version").distinct()
-    added = packages.join(known, ["pkg_name", "pkg_version"]).where(newer).join(
+    changed = own.drop("n").join(known, triple).where(newer & (F.col("known.values") != F.col("values")))
+    packages = own.where("n = 1 and pkg_version <> ''").withColumnRenamed("cve_id", "first_cve").drop("values", "n")
+    # a package's first finding needs no look-up among the scan's findings
+    other = F.coalesce(F.col("cve_id") != F.col("first_cve"), F.lit(True))
+    added = packages.join(known, ["pkg_name", "pkg_version"]).where(newer & other).drop("first_cve").join(
         own.select("scan_id", *FINDING), ["scan_id", *FINDING], "left_anti")
     added = added.withColumn("values", F.lit(None).cast(own.schema["values"].dataType))
     both = changed.withColumn("change", F.lit("changed")).unionByName(added.withColumn("change", F.lit("added")))
